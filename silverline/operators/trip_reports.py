@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from silverline.functions.time import hour_of
 from silverline.spec import TRIPS, RefineSpec
 
-TRIPS_COUNT = F.count(F.lit(1))
+
+def _count():
+    return F.count(F.lit(1))
 
 
 def trips_by_label(silver: DataFrame, label: str, spec: RefineSpec = TRIPS) -> DataFrame:
     """Clean trips per period and value of one label column."""
-    return silver.groupBy(*spec.partition_by, label).agg(TRIPS_COUNT.alias("trips"))
+    return silver.groupBy(*spec.partition_by, label).agg(_count().alias("trips"))
 
 
 def vendor_totals(silver: DataFrame, spec: RefineSpec = TRIPS) -> DataFrame:
     """Per period and vendor label: trips, total distance and total amount."""
     return silver.groupBy(*spec.partition_by, "VendorID_label").agg(
-        TRIPS_COUNT.alias("trips"),
+        _count().alias("trips"),
         F.sum("trip_distance").alias("distance_sum"),
         F.sum("total_amount").alias("amount_sum"),
     )
@@ -33,7 +35,7 @@ def vendor_totals(silver: DataFrame, spec: RefineSpec = TRIPS) -> DataFrame:
 def pickup_zone_counts(clean: DataFrame, spec: RefineSpec = TRIPS) -> DataFrame:
     """Per period and pickup zone: trips and total amount."""
     return clean.groupBy(*spec.partition_by, "PULocationID").agg(
-        TRIPS_COUNT.alias("trips"), F.sum("total_amount").alias("amount_sum")
+        _count().alias("trips"), F.sum("total_amount").alias("amount_sum")
     )
 
 
@@ -43,7 +45,7 @@ def top_pickup_zones(clean: DataFrame, k: int = 10, spec: RefineSpec = TRIPS) ->
     The ranking window runs over per-zone counts (at most one row per zone and period),
     never over raw trips.
     """
-    counts = clean.groupBy(*spec.partition_by, "PULocationID").agg(TRIPS_COUNT.alias("trips"))
+    counts = clean.groupBy(*spec.partition_by, "PULocationID").agg(_count().alias("trips"))
     w = Window.partitionBy(*spec.partition_by).orderBy(F.col("trips").desc(), F.col("PULocationID").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -55,7 +57,7 @@ def top_pickup_zones(clean: DataFrame, k: int = 10, spec: RefineSpec = TRIPS) ->
 def od_pair_counts(clean: DataFrame, spec: RefineSpec = TRIPS) -> DataFrame:
     """Per period and ordered (pickup, dropoff) zone pair: trips and total distance."""
     return clean.groupBy(*spec.partition_by, "PULocationID", "DOLocationID").agg(
-        TRIPS_COUNT.alias("trips"), F.sum("trip_distance").alias("distance_sum")
+        _count().alias("trips"), F.sum("trip_distance").alias("distance_sum")
     )
 
 
@@ -78,20 +80,20 @@ def duration_quantiles(
     duration = F.timestamp_diff("MICROSECOND", "tpep_pickup_datetime", "tpep_dropoff_datetime") / F.lit(1_000_000.0)
     q = F.percentile_approx(duration, list(quantiles), accuracy)
     names = [f"p{round(x * 100):d}_seconds" for x in quantiles]
-    return clean.groupBy(*spec.partition_by).agg(TRIPS_COUNT.alias("trips"), q.alias("_q")).select(
+    return clean.groupBy(*spec.partition_by).agg(_count().alias("trips"), q.alias("_q")).select(
         *spec.partition_by, "trips", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)]
     )
 
 
 def hourly_pickups(clean: DataFrame) -> DataFrame:
     """Trips per wall-clock pickup hour over the whole table, whatever the row's period."""
-    return clean.groupBy(hour_of("tpep_pickup_datetime").alias("pickup_hour")).agg(TRIPS_COUNT.alias("trips"))
+    return clean.groupBy(hour_of("tpep_pickup_datetime").alias("pickup_hour")).agg(_count().alias("trips"))
 
 
 def daily_dropoffs(clean: DataFrame, spec: RefineSpec = TRIPS) -> DataFrame:
     """Per period and dropoff date: trips and total amount."""
     return clean.groupBy(*spec.partition_by, F.to_date("tpep_dropoff_datetime").alias("dropoff_date")).agg(
-        TRIPS_COUNT.alias("trips"), F.sum("total_amount").alias("amount_sum")
+        _count().alias("trips"), F.sum("total_amount").alias("amount_sum")
     )
 
 
@@ -100,5 +102,5 @@ def nonpositive_amount_trips(clean: DataFrame, spec: RefineSpec = TRIPS) -> Data
     return (
         clean.filter(F.col("total_amount") <= 0)
         .groupBy(*spec.partition_by)
-        .agg(TRIPS_COUNT.alias("trips"), F.sum("total_amount").alias("amount_sum"))
+        .agg(_count().alias("trips"), F.sum("total_amount").alias("amount_sum"))
     )

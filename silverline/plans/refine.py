@@ -27,7 +27,7 @@ from silverline.operators.quality import routing_counts
 from silverline.operators.refine import silver_rows
 from silverline.sources.catalog import register_table, sync_partitions
 from silverline.sources.landing import parse_period
-from silverline.sources.tables import read_partitioned, with_string_partitions, write_partitions
+from silverline.sources.tables import clear_partitions, read_partitioned, with_string_partitions, write_partitions
 from silverline.spec import TRIPS, RefineSpec
 
 log = logging.getLogger(__name__)
@@ -113,16 +113,17 @@ def refine(
     # Pass 2: quarantine, only periods that have out-of-period rows; others are emptied.
     invalid_periods = [p for p in run_periods if counted[p]["invalid_count"] > 0]
     no_invalid = [p for p in run_periods if counted[p]["invalid_count"] == 0]
+    quarantined = filter_out_of_period(raw, spec)
     if invalid_periods:
-        quarantined = _select_periods(filter_out_of_period(raw, spec), invalid_periods, spec)
-        write_partitions(quarantined, targets.quarantine_path, spec.partition_by, clear=no_invalid)
-    elif no_invalid:
-        empty = filter_out_of_period(raw, spec).limit(0)
-        write_partitions(empty, targets.quarantine_path, spec.partition_by, clear=no_invalid)
+        write_partitions(_select_periods(quarantined, invalid_periods, spec), targets.quarantine_path, spec.partition_by)
+    clear_partitions(quarantined, targets.quarantine_path, spec.partition_by, no_invalid)
 
     # Pass 3: clean rows, replacing every period of the run.
     no_clean = [p for p in run_periods if counted[p]["clean_count"] == 0]
-    write_partitions(silver_rows(raw, spec), targets.silver_path, spec.partition_by, clear=no_clean)
+    silver = silver_rows(raw, spec)
+    if len(no_clean) < len(run_periods):
+        write_partitions(silver, targets.silver_path, spec.partition_by)
+    clear_partitions(silver, targets.silver_path, spec.partition_by, no_clean)
 
     write_partitions(metrics, targets.metrics_path, spec.partition_by)
     if targets.database:

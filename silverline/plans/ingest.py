@@ -56,7 +56,7 @@ def monthly_ingest(
         if refine_targets is not None:
             refine(spark, scan_table(spark, name), refine_targets, spec, present)
 
-    if spark.catalog.tableExists(raw_table, database):
+    if spark.catalog.tableExists(name):
         landed = (
             scan_table(spark, name)
             .groupBy(period_label(spec.year, spec.month).alias("year_month"))

@@ -53,7 +53,7 @@ def register_table(
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = qualified(database, table)
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"`{database}`.`{table}`"):
         existing = table_location(spark, name)
         if existing is not None and _normalized(existing) != _normalized(path):
             raise ValueError(f"{database}.{table} is registered at {existing}, not {path}")

@@ -27,8 +27,11 @@ def with_string_partitions(schema: StructType, partition_by: tuple[str, ...]) ->
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a partitioned Parquet folder with an explicit schema (partition columns included).
 
-    An explicit schema keeps partition values as strings and lets an empty folder be read.
+    An explicit schema keeps partition values as strings and lets an empty folder be read;
+    a folder that was never written reads as an empty table.
     """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 

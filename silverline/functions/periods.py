@@ -7,6 +7,9 @@ work the same on batch and streaming frames.
 
 from __future__ import annotations
 
+import calendar
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,3 +75,18 @@ def split_period(period: str | Column) -> tuple[Column, Column]:
     """(year, month) string columns of a 'YYYY-MM' period."""
     p = _col(period)
     return F.split_part(p, F.lit("-"), F.lit(1)), F.split_part(p, F.lit("-"), F.lit(2))
+
+
+def accepted_window(year: str, month: str, slack_days: int = 2) -> tuple[datetime, datetime]:
+    """[start, end) wall-clock bounds of accepted dropoff times of one period, as literals.
+
+    The same test as :func:`period_test` for a known period: a timestamp's date lies within
+    the bounds exactly when start <= timestamp < end. Literal bounds let Parquet skip row
+    groups by their min/max statistics.
+    """
+    y, m = int(year), int(month)
+    first = date(y, m, 1)
+    last = date(y, m, calendar.monthrange(y, m)[1])
+    start = first - timedelta(days=slack_days)
+    end = last + timedelta(days=slack_days + 1)
+    return datetime(start.year, start.month, start.day), datetime(end.year, end.month, end.day)

@@ -17,15 +17,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from silverline.functions.periods import accepted_window
 from silverline.operators.periods import filter_out_of_period
 from silverline.operators.quality import routing_counts
 from silverline.operators.refine import silver_rows
-from silverline.sources.catalog import register_table, sync_partitions
+from silverline.sources.catalog import register_table
 from silverline.sources.landing import parse_period
 from silverline.sources.tables import clear_partitions, read_partitioned, with_string_partitions, write_partitions
 from silverline.spec import TRIPS, RefineSpec
@@ -73,16 +75,47 @@ def _select_periods(raw: DataFrame, periods: list[tuple[str, str]], spec: Refine
     return raw.filter(cond)
 
 
+def period_slices(raw: DataFrame, periods: list[tuple[str, str]], spec: RefineSpec, inside: bool) -> DataFrame:
+    """Rows of the given periods whose dropoff is inside (or outside) the period's window.
+
+    One scan per period, combined with ``unionByName``: on a table partitioned by period each
+    scan reads only its own partition, and the literal time bounds are pushed into the
+    Parquet reader, which skips row groups whose dropoff range lies wholly on the wrong side
+    (out-of-period rows are rare, so the quarantine scan reads little). The scans also run
+    as separate tasks, one set per period.
+    """
+    ts = F.col(spec.timestamp)
+    ts_type = raw.schema[spec.timestamp].dataType
+
+    def literal(value):
+        # Text cast to the column's own type: constant-folded, zone-free for TIMESTAMP_NTZ.
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast(ts_type)
+
+    slices = []
+    for y, m in periods:
+        start, end = (literal(v) for v in accepted_window(y, m, spec.slack_days))
+        window = (ts >= start) & (ts < end) if inside else (ts < start) | (ts >= end)
+        slices.append(raw.filter((F.col(spec.year) == y) & (F.col(spec.month) == m) & window))
+    return reduce(lambda a, b: a.unionByName(b), slices)
+
+
 def refine(
     spark: SparkSession,
     raw: DataFrame,
     targets: RefineTargets,
     spec: RefineSpec = TRIPS,
     periods: list[str] | None = None,
+    partitioned_input: bool = True,
 ) -> DataFrame:
     """Runs the refinement over ``raw`` (all periods, or only ``periods`` 'YYYY-MM') and
     returns its metrics: one row per period with total, valid, invalid, unrouted and clean
-    counts. Named periods without rows give zeros and have their outputs emptied."""
+    counts. Named periods without rows give zeros and have their outputs emptied.
+
+    ``partitioned_input`` says that ``raw`` is stored partitioned by period (the raw table):
+    the sinks then read each period's partition separately with literal time bounds (see
+    :func:`period_slices`). For a flat input holding many periods per file, pass False: each
+    sink is then one scan with the row-level period test, so no file is read twice.
+    """
     named = [parse_period(p) for p in dict.fromkeys(periods)] if periods is not None else None
     if named is not None:
         raw = _select_periods(raw, named, spec)
@@ -113,17 +146,22 @@ def refine(
     # Pass 2: quarantine, only periods that have out-of-period rows; others are emptied.
     invalid_periods = [p for p in run_periods if counted[p]["invalid_count"] > 0]
     no_invalid = [p for p in run_periods if counted[p]["invalid_count"] == 0]
-    quarantined = filter_out_of_period(raw, spec)
     if invalid_periods:
-        write_partitions(_select_periods(quarantined, invalid_periods, spec), targets.quarantine_path, spec.partition_by)
-    clear_partitions(quarantined, targets.quarantine_path, spec.partition_by, no_invalid)
+        if partitioned_input:
+            quarantined = period_slices(raw, invalid_periods, spec, inside=False)
+        else:
+            quarantined = _select_periods(filter_out_of_period(raw, spec), invalid_periods, spec)
+        write_partitions(quarantined, targets.quarantine_path, spec.partition_by)
+    clear_partitions(raw, targets.quarantine_path, spec.partition_by, no_invalid)
 
     # Pass 3: clean rows, replacing every period of the run.
+    clean_periods = [p for p in run_periods if counted[p]["clean_count"] > 0]
     no_clean = [p for p in run_periods if counted[p]["clean_count"] == 0]
-    silver = silver_rows(raw, spec)
-    if len(no_clean) < len(run_periods):
+    if clean_periods:
+        source = period_slices(raw, clean_periods, spec, inside=True) if partitioned_input else raw
+        silver = silver_rows(source, spec)
         write_partitions(silver, targets.silver_path, spec.partition_by)
-    clear_partitions(silver, targets.silver_path, spec.partition_by, no_clean)
+    clear_partitions(silver_rows(raw.limit(0), spec), targets.silver_path, spec.partition_by, no_clean)
 
     write_partitions(metrics, targets.metrics_path, spec.partition_by)
     if targets.database:
@@ -135,7 +173,6 @@ def refine(
             spec.partition_by,
             silver_schema(raw.schema, spec),
         )
-        sync_partitions(spark, f"`{targets.database}`.`{targets.silver_table}`", spec.partition_by)
     return read_metrics(spark, targets.metrics_path, spec, run_periods)
 
 

@@ -29,7 +29,9 @@ def _database(prefix: str) -> str:
 def refine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full run: quarantine and clean partitions written, clean table registered; per-period counts."""
     root = new_run_folder(spark, "refine")
-    return refine(spark, raw_trips(spark, tables_dir), RefineTargets.under(root, _database("lake")))
+    return refine(
+        spark, raw_trips(spark, tables_dir), RefineTargets.under(root, _database("lake")), partitioned_input=False
+    )
 
 
 REFINE_TRIPS_SQL = """
@@ -54,7 +56,7 @@ FROM routed GROUP BY ALL"""
 def backfill_periods(spark: SparkSession, tables_dir: str, periods: tuple[str, ...] = DEFAULT_BACKFILL) -> DataFrame:
     """Re-runs the refinement for the named periods only, replacing just their partitions."""
     root = new_run_folder(spark, "backfill")
-    return refine(spark, raw_trips(spark, tables_dir), RefineTargets.under(root), TRIPS, list(periods))
+    return refine(spark, raw_trips(spark, tables_dir), RefineTargets.under(root), TRIPS, list(periods), False)
 
 
 BACKFILL_PERIODS_SQL = (

@@ -13,7 +13,7 @@ from conftest import duck, tables_dir
 
 from silverline.operators.refine import clean_trips, silver_rows
 from silverline.plans import trip_queries as tq
-from silverline.plans.refine import _select_periods
+from silverline.plans.refine import _select_periods, period_slices
 from silverline.sources.tables import read_partitioned, read_table, with_string_partitions
 from silverline.spec import TRIPS
 
@@ -92,3 +92,24 @@ def test_period_selection_prunes_partitions(spark, scratch):
     plan = plan_of(_select_periods(table, [("2023", "12")], TRIPS))
     line = [x for x in plan.splitlines() if "PartitionFilters" in x][0]
     assert "2023" in line and "12" in line
+
+
+def test_period_slices_push_literal_bounds(spark, scratch):
+    raw = read_table(spark, tables_dir("sf0.001"), "trip_records")
+    folder = os.path.join(scratch, "bronze")
+    raw.write.partitionBy("year", "month").parquet(folder)
+    table = read_partitioned(spark, folder, with_string_partitions(raw.schema, TRIPS.partition_by))
+    outside = period_slices(table, [("2024", "02")], TRIPS, inside=False)
+    plan = plan_of(outside)
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")][0]
+    assert "LessThan(tpep_dropoff_datetime,2024-01-30T00:00)" in pushed
+    assert "GreaterThanOrEqual(tpep_dropoff_datetime,2024-03-03T00:00)" in pushed
+    partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")][0]
+    assert "2024" in partition_filters and "02" in partition_filters
+    # Same rows as the row-level period test.
+    from silverline.operators.periods import filter_in_period, filter_out_of_period
+
+    feb = table.filter("year = '2024' AND month = '02'")
+    assert sorted(outside.collect()) == sorted(filter_out_of_period(feb).collect())
+    inside = period_slices(table, [("2024", "02")], TRIPS, inside=True)
+    assert sorted(inside.collect()) == sorted(filter_in_period(feb).collect())

@@ -120,3 +120,38 @@ def late_points(points: DataFrame, max_delay_seconds: int = 600) -> DataFrame:
             F.max(delay_seconds("ts", "received_at")).alias("max_delay_seconds"),
         )
     )
+
+
+def breach_summary(windows: DataFrame, alarm: Alarm = FUNCTION_ERRORS) -> DataFrame:
+    """Per key: breaching windows, episodes, the longest episode (in windows), the largest
+    window sum, the total over breaching windows, and the first and last breaching time.
+
+    Built from the breaching windows and their episodes; both are small (one row per key
+    and five-minute window at most), so the closing join is between two tiny aggregates.
+    """
+    # An alarm without a key summarizes into one row; a constant key joins its two halves.
+    if not alarm.key_name:
+        windows = windows.withColumn("_alarm", F.lit(alarm.metric_name))
+    keys = [alarm.key_name or "_alarm"]
+    per_window = windows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("breaching_windows"),
+        F.max(alarm.sum_name).alias(f"max_window_{alarm.sum_name}"),
+        F.sum(alarm.sum_name).alias(f"total_{alarm.sum_name}"),
+        F.min("window_start").alias("first_breach"),
+        F.max("window_end").alias("last_breach"),
+    )
+    episode_alarm = Alarm(alarm.namespace, alarm.metric_name, alarm.dimension_name, keys[0], alarm.sum_name, alarm.seconds)
+    per_episode = alarm_episodes(windows, episode_alarm).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.max("windows").alias("longest_episode_windows"),
+    )
+    return per_window.join(per_episode, keys).select(
+        *([alarm.key_name] if alarm.key_name else []),
+        "breaching_windows",
+        "episodes",
+        "longest_episode_windows",
+        f"max_window_{alarm.sum_name}",
+        f"total_{alarm.sum_name}",
+        "first_breach",
+        "last_breach",
+    )

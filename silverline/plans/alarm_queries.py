@@ -77,3 +77,28 @@ SELECT namespace, metric_name, dimension_value, count(*) AS late_points,
 FROM metric_points
 WHERE epoch_us(received_at) - epoch_us(ts) > 600000000
 GROUP BY ALL"""
+
+
+def alarm_breach_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per function: how often and how long its error alarm breached, and how hard."""
+    return alarms.breach_summary(function_error_windows(spark, tables_dir), alarms.FUNCTION_ERRORS)
+
+
+ALARM_BREACH_SUMMARY_SQL = (
+    "WITH episodes AS ("
+    + ALARM_EPISODES_SQL
+    + "), windows AS ("
+    + FUNCTION_ERROR_WINDOWS_SQL
+    + """
+), per_window AS (
+    SELECT function_name, count(*) AS breaching_windows, max(failures) AS max_window_failures,
+           sum(failures) AS total_failures, min(window_start) AS first_breach, max(window_end) AS last_breach
+    FROM windows GROUP BY function_name
+), per_episode AS (
+    SELECT function_name, count(*) AS episodes, max(windows) AS longest_episode_windows
+    FROM episodes GROUP BY function_name
+)
+SELECT function_name, breaching_windows, episodes, longest_episode_windows, max_window_failures,
+       total_failures, first_breach, last_breach
+FROM per_window JOIN per_episode USING (function_name)"""
+)

@@ -61,6 +61,7 @@ CASES += [
     (aq, "job_failure_windows", aq.JOB_FAILURE_WINDOWS_SQL),
     (aq, "alarm_episodes", aq.ALARM_EPISODES_SQL),
     (aq, "late_metric_points", aq.LATE_METRIC_POINTS_SQL),
+    (aq, "alarm_breach_summary", aq.ALARM_BREACH_SUMMARY_SQL),
     (iq, "due_period", iq.DUE_PERIOD_SQL),
 ]
 

@@ -55,6 +55,27 @@ def _keys(alarm: Alarm) -> list:
     return [F.col("dimension_value").alias(alarm.key_name)] if alarm.key_name else []
 
 
+def threshold_windows(
+    events: DataFrame,
+    ts: str,
+    value,
+    keys: tuple[str, ...] = (),
+    seconds: int = 300,
+    threshold: float = 1.0,
+    sum_name: str = "failures",
+) -> DataFrame:
+    """Epoch-aligned tumbling windows of ``seconds`` whose sum of ``value`` (a column name or
+    expression; NULLs ignored) reaches ``threshold``, per key. Windows without rows never
+    breach. Works on any event table, batch or streaming."""
+    v = F.col(value) if isinstance(value, str) else value
+    return (
+        events.groupBy(*keys, F.window(ts, f"{seconds} seconds").alias("w"))
+        .agg(F.sum(v).alias(sum_name))
+        .filter(F.col(sum_name) >= F.lit(threshold))
+        .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), sum_name)
+    )
+
+
 def window_sums(points: DataFrame, alarm: Alarm) -> DataFrame:
     """Sum of non-NULL values per key and epoch-aligned window (all windows with points).
 

@@ -6,6 +6,8 @@ so they need no shuffle beyond a tiny per-period exchange.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,16 @@ def with_period_bounds(df: DataFrame, spec: RefineSpec = TRIPS) -> DataFrame:
     )
 
 
+def select_due_period(df: DataFrame, as_of, lag_months: int = 2, spec: RefineSpec = TRIPS) -> DataFrame:
+    """Rows of the period due on the run date ``as_of``: ``lag_months`` calendar months
+    before its month. The period is computed once as literals, so on a table partitioned by
+    period this is a partition filter and other periods are never listed or read."""
+    when = as_of if isinstance(as_of, date) else date.fromisoformat(str(as_of)[:10])
+    index = when.year * 12 + (when.month - 1) - lag_months
+    year, month = f"{index // 12:04d}", f"{index % 12 + 1:02d}"
+    return df.filter((F.col(spec.year) == year) & (F.col(spec.month) == month))
+
+
 def filter_in_period(df: DataFrame, spec: RefineSpec = TRIPS) -> DataFrame:
     """Rows whose period test is TRUE."""
     return df.filter(in_period(spec))

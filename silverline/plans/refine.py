@@ -112,9 +112,11 @@ def refine(
     counts. Named periods without rows give zeros and have their outputs emptied.
 
     ``partitioned_input`` says that ``raw`` is stored partitioned by period (the raw table):
-    the sinks then read each period's partition separately with literal time bounds (see
-    :func:`period_slices`). For a flat input holding many periods per file, pass False: each
-    sink is then one scan with the row-level period test, so no file is read twice.
+    the quarantine sink then reads each period's partition separately with literal time
+    bounds (see :func:`period_slices`), so Parquet statistics skip the row groups that hold
+    no out-of-period rows. For a flat input holding many periods per file, pass False: the
+    quarantine sink is then one scan with the row-level period test, so no file is read
+    twice. The clean sink is always one scan.
     """
     named = [parse_period(p) for p in dict.fromkeys(periods)] if periods is not None else None
     if named is not None:
@@ -158,8 +160,9 @@ def refine(
     clean_periods = [p for p in run_periods if counted[p]["clean_count"] > 0]
     no_clean = [p for p in run_periods if counted[p]["clean_count"] == 0]
     if clean_periods:
-        source = period_slices(raw, clean_periods, spec, inside=True) if partitioned_input else raw
-        silver = silver_rows(source, spec)
+        # Nearly every row of a period is clean, so statistics cannot skip row groups here:
+        # one scan with the row-level test (its IsNotNull conjuncts pushed into the reader).
+        silver = silver_rows(raw, spec)
         write_partitions(silver, targets.silver_path, spec.partition_by)
     clear_partitions(silver_rows(raw.limit(0), spec), targets.silver_path, spec.partition_by, no_clean)
 

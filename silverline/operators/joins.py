@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold: catalog-sized data (tables, columns, partitions).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast once a count proves it has at most ``max_rows`` rows.
+
+    Beyond the bound it is returned unchanged, and Spark plans a shuffle join whose skewed
+    partitions adaptive execution splits. The check reads at most ``max_rows + 1`` rows.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions.periods import period_label
+from silverline.operators.joins import bounded_broadcast
 from silverline.plans.ingest_queries import due_periods
 from silverline.plans.refine import RefineTargets, refine
 from silverline.sources.catalog import qualified, register_table, scan_table, sync_partitions
@@ -64,6 +65,6 @@ def monthly_ingest(
         )
     else:
         landed = spark.createDataFrame([], "year_month string, landed_rows bigint")
-    return due.join(landed, "year_month", "left").select(
+    return due.join(bounded_broadcast(landed), "year_month", "left").select(
         "run_id", "year_month", F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows")
     )

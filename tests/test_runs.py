@@ -59,8 +59,9 @@ def test_backfill_replaces_only_named_periods(spark, raw, scratch):
     refine(spark, raw, targets)
     silver_before = read_silver(spark, targets.silver_path, raw.schema)
     others_before = rows_of(silver_before.filter("NOT (year = '2023' AND month = '12')"))
-    # A backfill with fewer raw rows for 2023-12 (every other trip removed).
-    thinner = raw.filter(~((F.col("year") == "2023") & (F.col("month") == "12") & (F.col("trip_id") % 2 == 0)))
+    # A backfill with fewer raw rows for 2023-12 (trips picked up after the 15th removed).
+    late_pickup = F.coalesce(F.dayofmonth("tpep_pickup_datetime") > 15, F.lit(False))
+    thinner = raw.filter(~((F.col("year") == "2023") & (F.col("month") == "12") & late_pickup))
     result = {(r.year, r.month): r for r in refine(spark, thinner, targets, periods=["2023-12", "1999-01"]).collect()}
     assert result[("1999", "01")].total_count == 0
     silver_after = read_silver(spark, targets.silver_path, raw.schema)

@@ -63,9 +63,10 @@ def test_incremental_equals_full_run_through_arrivals_failure_and_relanding(spar
 
     # Step 3: a period arriving as two files, a run after each.
     jan = _period(raw, "2024", "01")
-    land(jan.filter(F.col("trip_id") % 2 == 0))
+    first_half = F.coalesce(F.dayofmonth("tpep_pickup_datetime") <= 15, F.lit(False))
+    land(jan.filter(first_half))
     refine_incremental(spark, bronze, raw.schema, targets, checkpoint)
-    land(jan.filter(F.col("trip_id") % 2 != 0))
+    land(jan.filter(~first_half))
     refine_incremental(spark, bronze, raw.schema, targets, checkpoint)
     landed = landed.unionByName(jan)
     check(3)

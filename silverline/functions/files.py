@@ -24,10 +24,3 @@ def content_digest(content: str | Column) -> Column:
     """Strong content identity for grouping equal bytes: SHA-256 plus length."""
     c = F.col(content) if isinstance(content, str) else content
     return F.concat_ws(":", F.sha2(c, 256), F.octet_length(c).cast("string"))
-
-
-def period_from_name(path: str | Column) -> Column:
-    """'YYYY-MM' found in a file name, or NULL."""
-    c = F.col(path) if isinstance(path, str) else path
-    found = F.regexp_extract(c, r"(\d{4}-\d{2})(?!.*\d{4}-\d{2})", 1)
-    return F.when(found != F.lit(""), found)

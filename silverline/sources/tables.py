@@ -133,7 +133,3 @@ def _partition_match(partition_by: tuple[str, ...], values: tuple[str, ...]):
 def partitions_in(df: DataFrame, partition_by: tuple[str, ...]) -> list[tuple[str, ...]]:
     """Distinct partition values present in ``df`` (one row per period; a small result)."""
     return [tuple(r) for r in df.select(*partition_by).distinct().collect()]
-
-
-def string_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast("string") for c in columns})

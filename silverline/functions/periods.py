@@ -71,7 +71,6 @@ def due_period(run_ts: str | Column, lag_months: int = 2) -> Column:
     return F.date_format(F.add_months(F.trunc(utc_date, "month"), -lag_months), "yyyy-MM")
 
 
-
 def accepted_window(year: str, month: str, slack_days: int = 2) -> tuple[datetime, datetime]:
     """[start, end) wall-clock bounds of accepted dropoff times of one period, as literals.
 

@@ -104,3 +104,16 @@ def nonpositive_amount_trips(clean: DataFrame, spec: RefineSpec = TRIPS) -> Data
         .groupBy(*spec.partition_by)
         .agg(_count().alias("trips"), F.sum("total_amount").alias("amount_sum"))
     )
+
+
+def tip_share(silver: DataFrame, spec: RefineSpec = TRIPS) -> DataFrame:
+    """Per period and payment label: trips, fare and tip totals and tips as a share of fares
+    (NULL when the fares sum to zero)."""
+    sums = silver.groupBy(*spec.partition_by, "payment_type_label").agg(
+        _count().alias("trips"),
+        F.sum("fare_amount").alias("fare_sum"),
+        F.sum("tip_amount").alias("tip_sum"),
+    )
+    return sums.withColumn(
+        "tip_share", F.when(F.col("fare_sum") != 0, F.col("tip_sum") / F.col("fare_sum"))
+    )

@@ -269,6 +269,21 @@ FROM silver"""
 )
 
 
+def tip_share_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period and payment label: clean trips, fares, tips and tips as a share of fares."""
+    return trip_reports.tip_share(_silver(spark, tables_dir))
+
+
+TIP_SHARE_BY_PAYMENT_SQL = (
+    CLEAN_TRIPS_SQL
+    + """
+SELECT year, month, payment_type_label, count(*) AS trips, sum(fare_amount) AS fare_sum,
+       sum(tip_amount) AS tip_sum,
+       CASE WHEN sum(fare_amount) <> 0 THEN sum(tip_amount) / sum(fare_amount) END AS tip_share
+FROM silver GROUP BY ALL"""
+)
+
+
 # ---------------------------------------------------------------- row-level operators on raw trips
 
 RAW_COLUMNS_SQL = (

@@ -24,6 +24,7 @@ TRIP_QUERIES = [
     "daily_dropoffs",
     "cross_period_dropoffs",
     "nonpositive_amount_trips",
+    "tip_share_by_payment",
     "unknown_code_counts",
     "clean_count",
     "silver_trips",

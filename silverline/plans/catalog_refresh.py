@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from silverline.operators.drift import schema_drift
-from silverline.sources.catalog import qualified, register_table, sync_partitions, table_columns, table_partitions
+from silverline.sources.catalog import (
+    qualified,
+    register_table,
+    sync_partitions,
+    table_columns,
+    table_location,
+    table_partitions,
+)
 from silverline.sources.footers import catalog_columns, catalog_partitions, read_footers
 
 
@@ -50,3 +57,15 @@ def refresh_table(
         catalog_partitions(spark, name, table, partition_by),
     )
     return RefreshResult(columns, added, drift)
+
+
+def table_drift(spark: SparkSession, database: str, table: str, partition_by: tuple[str, ...] = ("year", "month")) -> DataFrame:
+    """Drift of a registered table: footers of the files at its location against its frozen
+    columns and registered partitions. The table itself is not changed."""
+    name = qualified(database, table)
+    location = table_location(spark, name)
+    return schema_drift(
+        read_footers(spark, location, table, partition_by),
+        catalog_columns(spark, name, table),
+        catalog_partitions(spark, name, table, partition_by),
+    )

@@ -70,6 +70,14 @@ def register_table(
     return table_columns(spark, name)
 
 
+def register_folder(
+    spark: SparkSession, path: str, database: str, prefix: str = "", partition_by: tuple[str, ...] = ("year", "month")
+) -> DataFrame:
+    """Registers ``path`` as ``prefix`` + the folder's own name (``bronze_`` + ``trips``)."""
+    folder = path.rstrip("/").rsplit("/", 1)[-1]
+    return register_table(spark, path, f"{prefix}{folder}", database, partition_by)
+
+
 def table_columns(spark: SparkSession, name: str) -> DataFrame:
     """The registered columns of a table: name as stored, lower-case type, partition flag."""
     rows = [(c.name, c.dataType.lower(), bool(c.isPartition)) for c in spark.catalog.listColumns(name)]

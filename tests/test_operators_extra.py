@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from silverline.operators.alarms import threshold_windows
 from silverline.operators.periods import select_due_period
-from silverline.plans.catalog_refresh import refresh_table
+from silverline.plans.catalog_refresh import refresh_table, table_drift
+from silverline.sources.catalog import register_folder
 from silverline.sources.tables import read_table
 
 
@@ -49,3 +50,18 @@ def test_refresh_adds_new_period_and_reports_drift(spark, scratch):
     second = refresh_table(spark, folder, "bronze_trips", "refresh_test")
     assert [tuple(r) for r in second.added_partitions.collect()] == [("2024", "01")]
     assert {(r.column_name, r.change) for r in second.drift.collect()} == {("passenger_count", "retyped")}
+
+
+def test_register_folder_by_prefix_and_table_drift(spark, scratch):
+    raw = read_table(spark, tables_dir("sf0.001"), "trip_records")
+    folder = os.path.join(scratch, "trips")
+    raw.filter("year = '2024' AND month = '02'").write.partitionBy("year", "month").parquet(folder)
+    register_folder(spark, folder, "prefix_test", "bronze_")
+    assert spark.catalog.tableExists("prefix_test.bronze_trips")
+    assert table_drift(spark, "prefix_test", "bronze_trips").count() == 0
+    raw.filter("year = '2024' AND month = '02'").drop("year", "month", "payment_type").write.mode("overwrite").parquet(
+        f"{folder}/year=2024/month=02"
+    )
+    assert {(r.column_name, r.change) for r in table_drift(spark, "prefix_test", "bronze_trips").collect()} == {
+        ("payment_type", "missing")
+    }

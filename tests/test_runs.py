@@ -146,3 +146,13 @@ def test_silver_schema_round_trip(spark, raw, scratch):
     back = read_silver(spark, targets.silver_path, raw.schema).select(*rows.columns)
     assert back.schema.simpleString() == rows.schema.simpleString()
     assert rows_of(back) == rows_of(rows)
+
+
+def test_observed_metrics_equal_the_separate_pass(spark, raw, scratch):
+    periods = ["2023-12", "2024-02", "2030-01"]
+    fused = RefineTargets.under(os.path.join(scratch, "fused"))
+    separate = RefineTargets.under(os.path.join(scratch, "separate"))
+    got = rows_of(refine(spark, raw, fused, periods=periods, partitioned_input=True))
+    want = rows_of(refine(spark, raw, separate, periods=periods, partitioned_input=False))
+    assert got == want
+    assert _snapshot(spark, fused, raw.schema) == _snapshot(spark, separate, raw.schema)

@@ -95,9 +95,16 @@ def period_slices(raw: DataFrame, periods: list[tuple[str, str]], spec: RefineSp
 
     slices = []
     for y, m in periods:
-        start, end = (literal(v) for v in accepted_window(y, m, spec.slack_days))
+        match = (F.col(spec.year) == y) & (F.col(spec.month) == m)
+        try:
+            start, end = (literal(v) for v in accepted_window(y, m, spec.slack_days))
+        except ValueError:
+            # Not a calendar month in Python's reading: keep the row-level test for it.
+            test = in_period(spec)
+            slices.append(raw.filter(match & (test if inside else ~test)))
+            continue
         window = (ts >= start) & (ts < end) if inside else (ts < start) | (ts >= end)
-        slices.append(raw.filter((F.col(spec.year) == y) & (F.col(spec.month) == m) & window))
+        slices.append(raw.filter(match & window))
     return reduce(lambda a, b: a.unionByName(b), slices)
 
 
@@ -218,7 +225,8 @@ def refine(
             spec.partition_by,
             silver_schema(raw.schema, spec),
         )
-    return read_metrics(spark, targets.metrics_path, spec, run_periods)
+    # The run's own counts, independent of the files a later run may replace.
+    return metrics.select(spec.year, spec.month, *COUNT_COLUMNS)
 
 
 def read_metrics(

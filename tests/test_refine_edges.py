@@ -152,3 +152,10 @@ def test_empty_input_counts_zero_and_writes_no_quarantine(spark, edge_rows, scra
     targets = RefineTargets.under(scratch)
     assert refine(spark, empty, targets).count() == 0
     assert read_quarantine(spark, targets.quarantine_path, edge_rows.schema).count() == 0
+
+
+def test_decoding_compares_codes_by_equality(spark):
+    # A feed whose codes arrive as doubles: 1.5 is not a known code.
+    df = spark.createDataFrame([(1.0,), (1.5,), (6.0,), (None,)], "payment_type double")
+    got = [r.payment_type_label for r in labels.decode_payment_type(df).collect()]
+    assert got == ["Credit Card", "Unknown", "Voided trip", "Unknown"]

@@ -156,3 +156,20 @@ def test_observed_metrics_equal_the_separate_pass(spark, raw, scratch):
     want = rows_of(refine(spark, raw, separate, periods=periods, partitioned_input=False))
     assert got == want
     assert _snapshot(spark, fused, raw.schema) == _snapshot(spark, separate, raw.schema)
+
+
+def test_landing_widens_types_that_differ_between_months(spark, raw, scratch):
+    src = os.path.join(scratch, "sources")
+    dec = raw.filter("year = '2023' AND month = '12'").drop("year", "month")
+    jan = raw.filter("year = '2024' AND month = '01'").drop("year", "month")
+    dec.write.parquet(f"{src}/trips_2023-12.parquet")
+    jan.withColumn("RatecodeID", F.col("RatecodeID").cast("double")).drop("store_and_fwd_flag").write.parquet(
+        f"{src}/trips_2024-01.parquet"
+    )
+    bronze = os.path.join(scratch, "bronze")
+    land_monthly(spark, f"{src}/trips_{{year_month}}.parquet", ["2023-12", "2024-01"], bronze)
+    landed = spark.read.parquet(f"{bronze}/year=2024/month=01")
+    assert dict(landed.dtypes)["RatecodeID"] == "double"
+    assert landed.filter(F.col("store_and_fwd_flag").isNotNull()).count() == 0
+    assert landed.count() == jan.count()
+    assert spark.read.parquet(f"{bronze}/year=2023/month=12").count() == dec.count()

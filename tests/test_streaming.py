@@ -123,3 +123,15 @@ def test_stream_alarm_equals_batch_with_restarts(spark, scratch, alarm):
     query = start_alarm_stream(points_file_stream(spark, inbox, points.schema), alarm, sink, checkpoint)
     query.awaitTermination()
     assert rows_of(alarm_windows(spark, sink, alarm)) == rows_of(failure_windows(points, alarm))
+
+
+def test_stream_alarm_with_long_lateness_equals_batch(spark, scratch):
+    points = read_table(spark, tables_dir("sf0.001"), "metric_points")
+    inbox, sink, checkpoint = (os.path.join(scratch, d) for d in ("inbox", "sink", "checkpoint"))
+    points.write.parquet(inbox)
+    query = start_alarm_stream(
+        points_file_stream(spark, inbox, points.schema), FUNCTION_ERRORS, sink, checkpoint, lateness="3650 days"
+    )
+    query.awaitTermination()
+    assert query.exception() is None
+    assert rows_of(alarm_windows(spark, sink, FUNCTION_ERRORS)) == rows_of(failure_windows(points, FUNCTION_ERRORS))

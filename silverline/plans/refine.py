@@ -69,7 +69,7 @@ def silver_schema(raw_schema: StructType, spec: RefineSpec = TRIPS) -> StructTyp
     return with_string_partitions(StructType(data + labels), spec.partition_by)
 
 
-def _select_periods(raw: DataFrame, periods: list[tuple[str, str]], spec: RefineSpec) -> DataFrame:
+def select_periods(raw: DataFrame, periods: list[tuple[str, str]], spec: RefineSpec) -> DataFrame:
     """Rows of the named periods; a partition filter on a partitioned table."""
     cond = F.lit(False)
     for y, m in periods:
@@ -157,7 +157,7 @@ def refine(
     """
     named = [parse_period(p) for p in dict.fromkeys(periods)] if periods is not None else None
     if named is not None:
-        raw = _select_periods(raw, named, spec)
+        raw = select_periods(raw, named, spec)
     fused = partitioned_input and named is not None and 0 < len(named) <= FUSED_MAX_PERIODS
 
     if fused:
@@ -202,7 +202,7 @@ def refine(
         if partitioned_input:
             quarantined = period_slices(raw, invalid_periods, spec, inside=False)
         else:
-            quarantined = _select_periods(filter_out_of_period(raw, spec), invalid_periods, spec)
+            quarantined = select_periods(filter_out_of_period(raw, spec), invalid_periods, spec)
         write_partitions(quarantined, targets.quarantine_path, spec.partition_by)
     clear_partitions(raw, targets.quarantine_path, spec.partition_by, no_invalid)
 
@@ -235,7 +235,7 @@ def read_metrics(
     """Run metrics as written: year, month and the five counts (optionally some periods)."""
     df = read_partitioned(spark, metrics_path, metrics_schema(spec))
     if periods is not None:
-        df = _select_periods(df, periods, spec)
+        df = select_periods(df, periods, spec)
     return df.select(spec.year, spec.month, *COUNT_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from conftest import duck, tables_dir
 
 from silverline.operators.refine import clean_trips, silver_rows
 from silverline.plans import trip_queries as tq
-from silverline.plans.refine import _select_periods, period_slices
+from silverline.plans.refine import select_periods, period_slices
 from silverline.sources.tables import read_partitioned, read_table, with_string_partitions
 from silverline.spec import TRIPS
 
@@ -89,7 +89,7 @@ def test_period_selection_prunes_partitions(spark, scratch):
     folder = os.path.join(scratch, "bronze")
     raw.write.partitionBy("year", "month").parquet(folder)
     table = read_partitioned(spark, folder, with_string_partitions(raw.schema, TRIPS.partition_by))
-    plan = plan_of(_select_periods(table, [("2023", "12")], TRIPS))
+    plan = plan_of(select_periods(table, [("2023", "12")], TRIPS))
     line = [x for x in plan.splitlines() if "PartitionFilters" in x][0]
     assert "2023" in line and "12" in line
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -74,41 +74,20 @@ def partition_path(path: str, partition_by: tuple[str, ...], values: tuple[str,
     return path.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in zip(partition_by, values))
 
 
-def write_partitions(
-    df: DataFrame,
-    path: str,
-    partition_by: tuple[str, ...] = ("year", "month"),
-    replace: list[tuple[str, ...]] | tuple = (),
-) -> dict[tuple[str, ...], int]:
+def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("year", "month")) -> None:
     """Writes ``df`` as Parquet partitioned by ``partition_by``, replacing whole partitions.
 
     Dynamic partition overwrite replaces exactly the partitions that receive rows and leaves
-    all others alone, so a rerun of the same periods is idempotent. ``replace`` names the
-    partitions this write owns: their row counts are observed during the write (no extra
-    pass), and an owned partition that receives no rows is emptied if it exists, so it does
-    not keep stale rows. Spark writes through a commit protocol: a failed task is retried
-    and a failed job raises without committing its files. Returns the observed counts.
+    all others alone, so a rerun of the same periods is idempotent; a period that must lose
+    all its rows is emptied with :func:`clear_partitions`. Spark writes through a commit
+    protocol: a failed task is retried and a failed job raises without committing its files.
     """
-    owned = [tuple(v) for v in dict.fromkeys(tuple(v) for v in replace)]
-    observation = None
-    if owned:
-        observation = Observation(f"rows_per_partition_{uuid.uuid4().hex}")
-        counts = [
-            F.count_if(_partition_match(partition_by, values)).alias(f"p{i}") for i, values in enumerate(owned)
-        ]
-        df = df.observe(observation, *counts)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    if observation is None:
-        return {}
-    observed = observation.get
-    written = {values: int(observed[f"p{i}"]) for i, values in enumerate(owned)}
-    clear_partitions(df, path, partition_by, [v for v, n in written.items() if n == 0])
-    return written
 
 
 def clear_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], partitions: list[tuple[str, ...]]) -> None:
@@ -123,13 +102,6 @@ def clear_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], pa
             empty.write.mode("overwrite").parquet(target)
 
 
-def _partition_match(partition_by: tuple[str, ...], values: tuple[str, ...]):
-    cond = F.lit(True)
-    for k, v in zip(partition_by, values):
-        cond = cond & (F.col(k) == F.lit(v))
-    return cond
-
-
 def partitions_in(df: DataFrame, partition_by: tuple[str, ...]) -> list[tuple[str, ...]]:
     """Distinct partition values present in ``df`` (one row per period; a small result)."""
     return [tuple(r) for r in df.select(*partition_by).distinct().collect()]

@@ -173,3 +173,15 @@ def test_landing_widens_types_that_differ_between_months(spark, raw, scratch):
     assert landed.filter(F.col("store_and_fwd_flag").isNotNull()).count() == 0
     assert landed.count() == jan.count()
     assert spark.read.parquet(f"{bronze}/year=2023/month=12").count() == dec.count()
+
+
+def test_landing_an_empty_source_empties_its_period(spark, raw, scratch):
+    src, bronze = os.path.join(scratch, "sources"), os.path.join(scratch, "bronze")
+    rows = raw.filter("year = '2024' AND month = '03'").drop("year", "month")
+    rows.write.parquet(f"{src}/full/trips_2024-03.parquet")
+    rows.limit(0).write.parquet(f"{src}/empty/trips_2024-03.parquet")
+    land_monthly(spark, f"{src}/full/trips_{{year_month}}.parquet", ["2024-03"], bronze)
+    schema = with_string_partitions(raw.schema, ("year", "month"))
+    assert read_partitioned(spark, bronze, schema).count() == rows.count()
+    land_monthly(spark, f"{src}/empty/trips_{{year_month}}.parquet", ["2024-03"], bronze)
+    assert read_partitioned(spark, bronze, schema).count() == 0

@@ -1,9 +1,12 @@
 """Streaming failure alarms over metric points that arrive out of order.
 
 The stream keeps a running sum per (key, window) in Spark's checkpointed state store and
-emits, in update mode, the windows each micro-batch changed. ``foreachBatch`` writes those
-rows to a folder partitioned by batch id, overwriting that batch's partition, so a replayed
-batch rewrites the same rows. The current sum of a window is the one from its latest batch.
+emits, in update mode, the windows each micro-batch changed, with their full running sums.
+``foreachBatch`` upserts those rows into a sink partitioned by the window's UTC month: the
+touched months are read, the changed windows replaced, the result cut from its lineage with
+a reliable ``checkpoint()`` (under ``spark.checkpoint.dir``), and only those months
+overwritten. The sink holds one row per key and window; a replayed batch carries the same
+absolute sums, so rewriting it changes nothing.
 
 Without ``lateness`` every point counts however late it arrives (state holds one row per key
 and five-minute window, which grows with the time span, not with the number of points).
@@ -12,12 +15,14 @@ With ``lateness`` a watermark bounds the state, and points later than it are dro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from silverline.operators.alarms import Alarm, breaching, window_sums
+from silverline.sources.tables import path_exists, read_partitioned, work_root
 
 
 def sums_schema(alarm: Alarm) -> StructType:
@@ -28,11 +33,40 @@ def sums_schema(alarm: Alarm) -> StructType:
             StructField("window_start", TimestampType(), True),
             StructField("window_end", TimestampType(), True),
             StructField(alarm.sum_name, DoubleType(), True),
-            StructField("batch_id", LongType(), True),
+            StructField("window_month", StringType(), True),
         ]
     )
 
 
+def _utc_month(ts: str) -> Column:
+    days = F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyy-MM")
+
+
+def upsert_sums(spark: SparkSession, updates: DataFrame, sink_path: str, alarm: Alarm) -> None:
+    """Replaces the windows in ``updates`` (absolute running sums) in the month-partitioned sink."""
+    keys = ([alarm.key_name] if alarm.key_name else []) + ["window_start"]
+    updates = updates.withColumn("window_month", _utc_month("window_start")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = [r[0] for r in updates.select("window_month").distinct().collect()]
+        if not months:
+            return
+        merged = updates
+        if path_exists(spark, sink_path):
+            current = read_partitioned(spark, sink_path, sums_schema(alarm)).filter(F.col("window_month").isin(months))
+            kept = current.join(updates.select(*keys), keys, "left_anti")
+            work_root(spark)
+            merged = kept.unionByName(updates).checkpoint()
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("window_month")
+            .parquet(sink_path)
+        )
+    finally:
+        updates.unpersist()
+
+
 def start_alarm_stream(
     points: DataFrame,
     alarm: Alarm,
@@ -48,13 +82,7 @@ def start_alarm_stream(
     sums = window_sums(points, alarm)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink_path)
-        )
+        upsert_sums(batch.sparkSession, batch, sink_path, alarm)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -65,11 +93,10 @@ def start_alarm_stream(
 
 
 def current_sums(spark: SparkSession, sink_path: str, alarm: Alarm) -> DataFrame:
-    """The latest sum of every (key, window) written by the stream."""
+    """The running sum of every (key, window) written by the stream."""
     keys = [alarm.key_name] if alarm.key_name else []
-    rows = spark.read.schema(sums_schema(alarm)).parquet(sink_path)
-    return rows.groupBy(*keys, "window_start", "window_end").agg(
-        F.max_by(alarm.sum_name, "batch_id").alias(alarm.sum_name)
+    return read_partitioned(spark, sink_path, sums_schema(alarm)).select(
+        *keys, "window_start", "window_end", alarm.sum_name
     )
 
 

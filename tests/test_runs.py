@@ -185,3 +185,25 @@ def test_landing_an_empty_source_empties_its_period(spark, raw, scratch):
     assert read_partitioned(spark, bronze, schema).count() == rows.count()
     land_monthly(spark, f"{src}/empty/trips_{{year_month}}.parquet", ["2024-03"], bronze)
     assert read_partitioned(spark, bronze, schema).count() == 0
+
+
+def test_another_feed_refines_with_its_own_spec(spark, raw, scratch):
+    from dataclasses import replace
+
+    from silverline.spec import TRIPS, Rule
+
+    green_rows = raw.withColumnsRenamed(
+        {"tpep_pickup_datetime": "lpep_pickup_datetime", "tpep_dropoff_datetime": "lpep_dropoff_datetime"}
+    )
+    green = replace(
+        TRIPS,
+        timestamp="lpep_dropoff_datetime",
+        required=tuple(c.replace("tpep_", "lpep_") for c in TRIPS.required),
+        rules=(
+            Rule("positive_distance", "trip_distance > 0 AND NOT isnan(trip_distance)"),
+            Rule("dropoff_after_pickup", "lpep_dropoff_datetime > lpep_pickup_datetime"),
+        ),
+    )
+    got = rows_of(refine(spark, green_rows, RefineTargets.under(os.path.join(scratch, "green")), spec=green))
+    want = rows_of(refine(spark, raw, RefineTargets.under(os.path.join(scratch, "yellow"))))
+    assert got == want

@@ -52,8 +52,11 @@ def monthly_ingest(
         receipts = audit_files(spark, {p: source_path(source_template, p) for p in present})
         if receipts_path:
             receipts.write.mode("overwrite").parquet(receipts_path)
-        register_table(spark, raw_path, raw_table, database, spec.partition_by)
-        sync_partitions(spark, name, spec.partition_by)
+        if spark.catalog.tableExists(name):
+            added = sync_partitions(spark, name, spec.partition_by)
+            log.info("registered new raw partitions %s", [tuple(r) for r in added.collect()])
+        else:
+            register_table(spark, raw_path, raw_table, database, spec.partition_by)
         if refine_targets is not None:
             refine(spark, scan_table(spark, name), refine_targets, spec, present)
 

@@ -207,3 +207,29 @@ def test_another_feed_refines_with_its_own_spec(spark, raw, scratch):
     got = rows_of(refine(spark, green_rows, RefineTargets.under(os.path.join(scratch, "green")), spec=green))
     want = rows_of(refine(spark, raw, RefineTargets.under(os.path.join(scratch, "yellow"))))
     assert got == want
+
+
+def test_monthly_ingest_registers_then_syncs(spark, raw, scratch):
+    from datetime import datetime
+
+    from silverline.plans.ingest import monthly_ingest
+    from silverline.sources.catalog import table_partitions
+
+    sources = os.path.join(scratch, "sources")
+    period = F.concat(F.col("year"), F.lit("-"), F.col("month"))
+    raw.withColumn("period", period).drop("year", "month").write.partitionBy("period").parquet(sources)
+    template = f"{sources}/period={{year_month}}"
+    bronze, refined = os.path.join(scratch, "bronze"), os.path.join(scratch, "refined")
+    # Made-up run history: two scheduled runs, then one more month later.
+    runs = spark.createDataFrame(
+        [(1, datetime(2024, 1, 5, 2, 0)), (2, datetime(2024, 2, 5, 2, 0))], "run_id bigint, fired_at timestamp"
+    )
+    first = {r.run_id: (r.year_month, r.landed_rows) for r in monthly_ingest(spark, runs, template, bronze, "ingest_test", refine_targets=RefineTargets.under(refined)).collect()}
+    counts = {f"{r.year}-{r.month}": r["count"] for r in raw.groupBy("year", "month").count().collect()}
+    assert first == {1: ("2023-11", counts["2023-11"]), 2: ("2023-12", counts["2023-12"])}
+    later = spark.createDataFrame([(3, datetime(2024, 3, 5, 2, 0))], "run_id bigint, fired_at timestamp")
+    second = monthly_ingest(spark, later, template, bronze, "ingest_test", refine_targets=RefineTargets.under(refined)).collect()
+    assert [(r.year_month, r.landed_rows) for r in second] == [("2024-01", counts["2024-01"])]
+    registered = {tuple(r) for r in table_partitions(spark, "`ingest_test`.`bronze_trips`").collect()}
+    assert registered == {("2023", "11"), ("2023", "12"), ("2024", "01")}
+    assert {(r.year, r.month) for r in read_metrics(spark, f"{refined}/metrics").collect()} == registered

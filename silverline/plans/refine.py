@@ -239,6 +239,21 @@ def read_metrics(
     return df.select(spec.year, spec.month, *COUNT_COLUMNS)
 
 
+def read_null_profile(
+    spark: SparkSession, metrics_path: str, spec: RefineSpec = TRIPS, periods: list[tuple[str, str]] | None = None
+) -> DataFrame:
+    """The NULL profile a run recorded: per period, rows and NULL count of each required column."""
+    df = read_partitioned(spark, metrics_path, metrics_schema(spec))
+    if periods is not None:
+        df = select_periods(df, periods, spec)
+    return df.select(
+        spec.year,
+        spec.month,
+        F.col("total_count").alias("row_count"),
+        *[F.col(f"null_{c}").alias(c) for c in spec.required],
+    )
+
+
 def read_silver(spark: SparkSession, silver_path: str, raw_schema: StructType, spec: RefineSpec = TRIPS) -> DataFrame:
     return read_partitioned(spark, silver_path, silver_schema(raw_schema, spec))
 

@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from silverline.operators.periods import filter_out_of_period
 from silverline.operators.refine import silver_rows
-from silverline.plans.refine import RefineTargets, read_quarantine, read_silver, refine, silver_schema
-from silverline.plans.trip_queries import raw_trips
+from silverline.plans.refine import (
+    RefineTargets,
+    read_null_profile,
+    read_quarantine,
+    read_silver,
+    refine,
+    silver_schema,
+)
+from silverline.plans.trip_queries import NULL_PROFILE_BY_PERIOD_SQL, raw_trips
 from silverline.sources.catalog import register_table
 from silverline.sources.tables import new_run_folder, write_partitions
 from silverline.spec import TRIPS
@@ -34,6 +41,21 @@ def refine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refine_null_profile_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full run, then the NULL profile it recorded per period in its metrics table.
+
+    The run counts NULLs of the required columns over all raw rows of each period in the
+    same pass as its routing counts, so the recorded profile equals the raw one.
+    """
+    targets = RefineTargets.under(new_run_folder(spark, "refine-nulls"))
+    refine(spark, raw_trips(spark, tables_dir), targets, partitioned_input=False)
+    return read_null_profile(spark, targets.metrics_path)
+
+
+# The recorded profile is the raw table's profile per period.
+REFINE_NULL_PROFILE_BY_PERIOD_SQL = NULL_PROFILE_BY_PERIOD_SQL
+
+
 REFINE_TRIPS_SQL = """
 WITH routed AS (
     SELECT *, CAST(tpep_dropoff_datetime AS DATE) BETWEEN try_cast(year || '-' || month || '-01' AS DATE) - 2

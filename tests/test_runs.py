@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from silverline.operators.periods import filter_out_of_period
 from silverline.operators.refine import silver_rows
 from silverline.plans import trip_queries as tq
-from silverline.plans.refine import RefineTargets, read_metrics, read_quarantine, read_silver, refine
+from silverline.plans.refine import (
+    RefineTargets,
+    read_metrics,
+    read_null_profile,
+    read_quarantine,
+    read_silver,
+    refine,
+)
 from silverline.sources.catalog import qualified, register_table, scan_table, sync_partitions, table_partitions
 from silverline.sources.landing import audit_files, land_monthly, parse_period
 from silverline.sources.tables import read_partitioned, read_table, with_string_partitions
@@ -158,6 +165,22 @@ def test_observed_metrics_equal_the_separate_pass(spark, raw, scratch):
     assert _snapshot(spark, fused, raw.schema) == _snapshot(spark, separate, raw.schema)
 
 
+@pytest.mark.parametrize("partitioned_input", [True, False], ids=["observed", "separate"])
+def test_recorded_null_profile_equals_the_raw_one(spark, scratch, partitioned_input):
+    odd = tables_dir("odd")
+    raw = read_table(spark, odd, "trip_records")
+    periods = ["2023-07", "2024-02", "2030-01"]
+    targets = RefineTargets.under(os.path.join(scratch, "nulls"))
+    refine(spark, raw, targets, periods=periods, partitioned_input=partitioned_input)
+    got = rows_of(read_null_profile(spark, targets.metrics_path, periods=[("2023", "07"), ("2024", "02")]))
+    want = sql_rows(
+        duck(odd),
+        f"SELECT * FROM ({tq.NULL_PROFILE_BY_PERIOD_SQL}) WHERE (year, month) IN (('2023', '07'), ('2024', '02'))",
+    )
+    assert got == want
+    assert len(want) == 2
+
+
 def test_landing_widens_types_that_differ_between_months(spark, raw, scratch):
     src = os.path.join(scratch, "sources")
     dec = raw.filter("year = '2023' AND month = '12'").drop("year", "month")

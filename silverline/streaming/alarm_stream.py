@@ -54,7 +54,10 @@ def upsert_sums(spark: SparkSession, updates: DataFrame, sink_path: str, alarm:
         merged = updates
         if path_exists(spark, sink_path):
             current = read_partitioned(spark, sink_path, sums_schema(alarm)).filter(F.col("window_month").isin(months))
-            kept = current.join(updates.select(*keys), keys, "left_anti")
+            changed = updates.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
+            # Null-safe, so a window of the NULL key is replaced like any other.
+            same = [current[k].eqNullSafe(changed[f"changed_{k}"]) for k in keys]
+            kept = current.join(changed, same, "left_anti")
             work_root(spark)
             merged = kept.unionByName(updates).checkpoint()
         (

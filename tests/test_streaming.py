@@ -135,3 +135,29 @@ def test_stream_alarm_with_long_lateness_equals_batch(spark, scratch):
     query.awaitTermination()
     assert query.exception() is None
     assert rows_of(alarm_windows(spark, sink, FUNCTION_ERRORS)) == rows_of(failure_windows(points, FUNCTION_ERRORS))
+
+
+def test_sink_upsert_replaces_changed_windows_only(spark, scratch):
+    from datetime import datetime
+
+    from silverline.streaming.alarm_stream import current_sums, upsert_sums
+
+    schema = "function_name string, window_start timestamp, window_end timestamp, failures double"
+
+    def batch(rows):
+        return spark.createDataFrame(
+            [(k, datetime.fromisoformat(t), datetime.fromisoformat(t).replace(minute=5), v) for k, t, v in rows], schema
+        )
+
+    sink = os.path.join(scratch, "sums")
+    # Made-up running sums: a NULL function, a NULL sum and windows in three months.
+    upsert_sums(spark, batch([("a", "2024-01-31 23:00:00", 1.0), (None, "2024-01-31 23:00:00", 2.0),
+                              ("b", "2024-02-01 00:00:00", None), ("c", "2024-03-05 10:00:00", 4.0)]), sink, FUNCTION_ERRORS)
+    second = batch([("a", "2024-01-31 23:00:00", 3.0), (None, "2024-01-31 23:00:00", 5.0),
+                    ("b", "2024-02-01 00:00:00", 1.0), ("d", "2024-02-01 00:00:00", 0.0)])
+    upsert_sums(spark, second, sink, FUNCTION_ERRORS)
+    upsert_sums(spark, second, sink, FUNCTION_ERRORS)
+    want = {("a", "2024-01-31 23:00:00", 3.0), (None, "2024-01-31 23:00:00", 5.0), ("b", "2024-02-01 00:00:00", 1.0),
+            ("d", "2024-02-01 00:00:00", 0.0), ("c", "2024-03-05 10:00:00", 4.0)}
+    got = [(r.function_name, str(r.window_start), r.failures) for r in current_sums(spark, sink, FUNCTION_ERRORS).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

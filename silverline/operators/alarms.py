@@ -162,11 +162,13 @@ def breach_summary(windows: DataFrame, alarm: Alarm = FUNCTION_ERRORS) -> DataFr
         F.max("window_end").alias("last_breach"),
     )
     episode_alarm = Alarm(alarm.namespace, alarm.metric_name, alarm.dimension_name, keys[0], alarm.sum_name, alarm.seconds)
-    per_episode = alarm_episodes(windows, episode_alarm).groupBy(*keys).agg(
+    per_episode = alarm_episodes(windows, episode_alarm).groupBy(F.col(keys[0]).alias("_episode_key")).agg(
         F.count(F.lit(1)).alias("episodes"),
         F.max("windows").alias("longest_episode_windows"),
     )
-    return per_window.join(per_episode, keys).select(
+    # Null-safe, so the windows of a NULL key keep their summary row.
+    same_key = per_window[keys[0]].eqNullSafe(per_episode["_episode_key"])
+    return per_window.join(per_episode, same_key).select(
         *([alarm.key_name] if alarm.key_name else []),
         "breaching_windows",
         "episodes",

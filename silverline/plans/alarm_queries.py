@@ -98,7 +98,7 @@ ALARM_BREACH_SUMMARY_SQL = (
     SELECT function_name, count(*) AS episodes, max(windows) AS longest_episode_windows
     FROM episodes GROUP BY function_name
 )
-SELECT function_name, breaching_windows, episodes, longest_episode_windows, max_window_failures,
+SELECT w.function_name, breaching_windows, episodes, longest_episode_windows, max_window_failures,
        total_failures, first_breach, last_breach
-FROM per_window JOIN per_episode USING (function_name)"""
+FROM per_window w JOIN per_episode e ON w.function_name IS NOT DISTINCT FROM e.function_name"""
 )

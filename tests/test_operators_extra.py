@@ -65,3 +65,28 @@ def test_register_folder_by_prefix_and_table_drift(spark, scratch):
     assert {(r.column_name, r.change) for r in table_drift(spark, "prefix_test", "bronze_trips").collect()} == {
         ("payment_type", "missing")
     }
+
+
+def test_breach_summary_keeps_a_null_key(spark, scratch):
+    import duckdb
+    from conftest import rows_of, sql_rows
+
+    from silverline.operators.alarms import FUNCTION_ERRORS, breach_summary, failure_windows
+    from silverline.plans.alarm_queries import ALARM_BREACH_SUMMARY_SQL
+
+    points = read_table(spark, tables_dir("sf0.001"), "metric_points")
+    busiest = (
+        points.filter((F.col("namespace") == "functions") & (F.col("metric_name") == "Errors"))
+        .groupBy("dimension_value").count().orderBy(F.desc("count"), "dimension_value").first()[0]
+    )
+    unnamed = points.withColumn(
+        "dimension_value", F.when(F.col("dimension_value") == busiest, F.lit(None)).otherwise(F.col("dimension_value"))
+    )
+    folder = os.path.join(scratch, "points")
+    unnamed.write.parquet(folder)
+    got = breach_summary(failure_windows(spark.read.parquet(folder), FUNCTION_ERRORS))
+    assert got.filter(F.col("function_name").isNull()).count() == 1
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW metric_points AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    assert rows_of(got) == sql_rows(con, ALARM_BREACH_SUMMARY_SQL)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +14,11 @@ from silverline.llm.blocks import save
 from silverline.llm.components import components
 
 SIMILARITY = 0.95
-#: Filters that a vector passes on average: enough for two similar vectors to share one almost surely.
-FILTERS_PER_VECTOR = 24
+#: Independent codes, and the filters of each that a vector passes on average: together enough
+#: for two similar vectors to share one almost surely.
+CODES = 8
+FILTERS_PER_CODE = 4
+FILTERS_PER_VECTOR = CODES * FILTERS_PER_CODE
 #: Vectors that a filter holds on average, and those compared with each other in one tile.
 VECTORS_PER_FILTER = 32
 TILE = 1024
@@ -42,6 +44,14 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def cap_height(width: int, share: float) -> float:
+    """The inner product with a fixed direction that ``share`` of all unit vectors exceed."""
+    heights = np.linspace(0, 1, 200_001)
+    density = np.maximum(1 - heights**2, 1e-300) ** ((width - 3) / 2)
+    above = np.cumsum(density[::-1])[::-1]
+    return float(heights[np.searchsorted(-above, -2 * share * above[0])])
+
+
 class ProductCode:
     """Filter directions made of two random halves: ``size`` choices for each, ``size``² directions."""
 
@@ -51,7 +61,7 @@ class ProductCode:
         self.cut = (width + 1) // 2
         self.size = size
         self.halves = [unit(rng.standard_normal((size, w))) * math.sqrt(w / width) for w in (self.cut, width - self.cut) if w]
-        self.least = NormalDist().inv_cdf(1 - min(0.5, FILTERS_PER_VECTOR / size ** len(self.halves))) / math.sqrt(width)
+        self.least = cap_height(width, min(0.5, FILTERS_PER_CODE / size ** len(self.halves)))
 
     def decode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, filter) pairs whose inner product exceeds the threshold.
@@ -125,9 +135,9 @@ def link_similar(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     per row of ``vectors`` (``vec_id``, ``embedding``; other columns are ignored).
 
     Each vector passes the filters whose random direction lies within a cap around it, found by
-    list decoding of a structured product code; vectors that pass a common filter are compared
+    list decoding of structured product codes; vectors that pass a common filter are compared
     in double precision. So no link is wrong, and a link is missed only if its vectors share
-    none of about 24 filters each. The code grows with the number of vectors, which keeps the
+    none of about 32 filters each. The codes grow with the number of vectors, which keeps the
     filters' loads alike; a filter that still fills up is compared in tiles. Equal vectors are
     searched for once and counted as often as they occur.
 
@@ -135,27 +145,30 @@ def link_similar(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Vectors of another length than the longest are padded with zeros. Rows that repeat a
     ``vec_id`` count as vectors of their own.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    kind = rows.schema["embedding"].dataType.simpleString()
     good = rows.where(usable(F.col("embedding")))
     width = good.agg(F.max(F.size("embedding"))).first()[0] or 1
-    padded = F.concat("embedding", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("embedding")))
+    padded = F.concat("embedding", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("embedding")).cast(kind))
     good = good.select("vec_id", padded.alias("embedding"), F.xxhash64(padded).alias("key"))
     equal = save(good.groupBy("embedding", "key").agg(F.min("vec_id").alias("rep"), F.count("*").alias("size")), "equal_vectors")
     n = equal.count()
-    size = 1 << max(2, math.ceil(math.log2(max(1.0, n * FILTERS_PER_VECTOR / VECTORS_PER_FILTER)) / 2))
-    code = ProductCode(width, size)
+    size = 1 << max(2, math.ceil(math.log2(max(1.0, n * FILTERS_PER_CODE / VECTORS_PER_FILTER)) / 2))
+    codes = [ProductCode(width, size, seed) for seed in range(CODES)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                row, filters = code.decode(unit(matrix(part.column("embedding"))))
+                x = unit(matrix(part.column("embedding")))
+                passed = [(row, filters + k * size * size) for k, (row, filters) in enumerate(code.decode(x) for code in codes)]
+                row, filters = (np.concatenate(c) for c in zip(*passed))
                 order = np.lexsort((filters, row))
                 ends = np.searchsorted(row[order], np.arange(part.num_rows + 1))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(filters[order], pa.int64()))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "filters"])
 
-    coded = save(equal.select("rep", "size", "embedding").mapInArrow(decode, "rep long, size long, embedding array<double>, filters array<long>"), "vector_filters")
+    coded = save(equal.select("rep", "size", "embedding").mapInArrow(decode, f"rep long, size long, embedding {kind}, filters array<long>"), "vector_filters")
     each = coded.withColumn("filter", F.explode("filters"))
     loads = each.groupBy("filter").agg(F.ceil(F.count("*") / (TILE // 2)).cast("int").alias("cuts")).where("cuts > 1")
     dealt = each.join(loads, "filter", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))

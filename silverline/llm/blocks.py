@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from silverline.llm.words import slices
 from silverline.sources.tables import new_run_folder
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Blocks whose keys one range group settles together; bounds its memory.
-BLOCKS_PER_RANGE = 3
+BLOCKS_PER_RANGE = 6
 LAST_ID = np.iinfo(np.int64).max
 _ASKED = "block long, range int, keys binary, facts binary"
 _REPLIES = "block long, range int, reply binary"

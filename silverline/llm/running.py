@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one window sorts on average.
-ROWS_PER_LOT = 20_000
+ROWS_PER_LOT = 4_000
 
 
 def running_total(df: DataFrame, group: list[str], value: Column, name: str, rows: int, order: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from silverline.llm.words import slices
 
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 8192
+SLOTS_PER_TASK = 200_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -121,12 +122,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
                 same = lambda v, kind: pa.array(np.full(len(turns), v), kind)
                 yield pa.RecordBatch.from_arrays([same(row["no"], pa.int32()), pa.array(block), pa.array(rounds), same(row["shard"], pa.int64()), pa.array(slot)], names=["no", "block", "pass", "shard", "slot"])
 
-    slots = drawn.repartition("shard", "no").mapInArrow(take, "no int, block long, pass long, shard long, slot long")
+    tasks = max(1, -(-sum(quotas) // SLOTS_PER_TASK))
+    slots = drawn.repartition(tasks, "shard", "no").mapInArrow(take, "no int, block long, pass long, shard long, slot long")
     size, start, block = F.col("size"), F.col("start"), F.col("block") * block_words
     cut = documents.where("size > 0").withColumn("block", F.explode(F.sequence((start / block_words).cast("long"), ((start + size - 1) / block_words).cast("long"))))
     first = F.greatest(start, block) - start
     cut = cut.select("no", "block", "source", "doc_id", "start", first.alias("first"), (F.least(start + size, block + block_words) - start - first).alias("words"))
-    return Mix(documents, slots.join(cut, ["no", "block"]).select("no", "source", "start", "doc_id", "first", "words", "pass", "shard", "slot"))
+    return Mix(documents, slots.hint("merge").join(cut, ["no", "block"]).select("no", "source", "start", "doc_id", "first", "words", "pass", "shard", "slot"))
 
 
 def words_taken(mix: Mix) -> DataFrame:

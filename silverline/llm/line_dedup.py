@@ -58,10 +58,10 @@ def remove_repeated_lines(docs: DataFrame, every: int = LINES_PER_CHUNK) -> Data
     chunks = chunks.where((F.col("lines") > 1) & F.col("body").rlike(r"\S")).withColumn("hash", F.xxhash64("body"))
     place = F.struct("_id", "_key", "no")
     again = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash")
-    likely = save(chunks.join(again, "hash"), "line_chunks")
+    likely = save(chunks.hint("merge").join(again, "hash"), "line_chunks")
     firsts = likely.groupBy("hash", "body").agg(F.min(place).alias("first"))
     gone = likely.join(firsts, ["hash", "body"]).where(place != F.col("first"))
     gone = save(gone.groupBy("_id", "_key").agg(F.collect_set("no").alias("_gone")), "repeated_lines")
     left = F.filter(line_chunks(F.col("text"), every), lambda c: ~F.array_contains("_gone", c["no"]))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda c: c["body"]), "\n"))
-    return keyed.join(gone, ["_id", "_key"], "left").withColumn("text", text).select(*docs.columns)
+    return keyed.hint("merge").join(gone, ["_id", "_key"], "left").withColumn("text", text).select(*docs.columns)

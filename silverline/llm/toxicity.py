@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 from silverline.llm.words import hash_words, slices, split_words
 
 #: Labelled documents that the model is fitted on at most.
-FIT_ROWS = 20_000
+FIT_ROWS = 8_000
 #: Words are features by a hash of this many bits.
 FEATURE_BITS = 20
 #: A document is rejected from this expected severity on.
@@ -45,7 +45,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
 
 
-def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, penalty: float = 2.0, rounds: int = 400) -> OrdinalModel:
+def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, penalty: float = 2.0, rounds: int = 150) -> OrdinalModel:
     """Fits P(grade > k) = sigmoid(x·w - threshold k) to present features by accelerated proximal descent.
 
     An L1 ``penalty`` (in documents) keeps the weights of chance words at zero. Features in

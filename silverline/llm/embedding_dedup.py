@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,34 +97,26 @@ def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         low = new
 
 
-def _tile(rows: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of one filter's tile: members and their new neighbours' number, then links that connect them.
+def _tile(x: np.ndarray, side: np.ndarray, sizes: np.ndarray, earlier: Callable[[], tuple[np.ndarray, np.ndarray]], similarity: float) -> tuple | None:
+    """Members of one filter's tile linked with others: the number of new links, then each one's lowest member.
 
-    A pair meets in every filter that both pass; it counts only in the first of these.
+    A pair meets in every filter that both pass; it counts only in the first of these, which
+    ``earlier``, the members' lower filters as (member, filter), tells.
     """
-    ids = rows.column("rep").to_numpy()
-    x = unit(matrix(rows.column("embedding").combine_chunks()))
-    sizes = rows.column("size").to_numpy().astype(np.float64)
-    side = rows.column("side").to_numpy()
-    here = rows.column("filter")[0].as_py()
-    lists = rows.column("filters").combine_chunks()
-    member = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
-    lower = lists.flatten().to_numpy()
-    member, lower = member[lower < here], lower[lower < here]
-    kinds, place = np.unique(lower, return_inverse=True)
-    close = np.triu(x @ x.T >= similarity, 1)
-    if side.any():
-        close &= side[:, None] != side[None, :]
-    a, b = np.nonzero(close)
-    low = _spanning(a, b, len(ids))
-    if len(kinds) and len(a):
-        passed = np.zeros((len(ids), len(kinds)), np.float32)
+    a, b = np.nonzero(x @ x.T >= similarity)
+    new = (a < b) & ((side[a] != side[b]) | (side[a] == 0))
+    a, b = a[new], b[new]
+    if not len(a):
+        return None
+    low = _spanning(a, b, len(x))
+    member, lower = earlier()
+    if len(lower):
+        kinds, place = np.unique(lower, return_inverse=True)
+        passed = np.zeros((len(x), len(kinds)), np.float32)
         passed[member, place] = 1
-        fresh = np.einsum("ij,ij->i", passed[a], passed[b]) == 0 if len(a) * len(kinds) < 1 << 22 else (passed @ passed.T)[a, b] == 0
+        fresh = (passed @ passed.T)[a, b] == 0
         a, b = a[fresh], b[fresh]
-    links = np.bincount(a, sizes[b], len(ids)) + np.bincount(b, sizes[a], len(ids))
-    tied = np.flatnonzero(low != np.arange(len(ids)))
-    return ids, links.astype(np.int64), ids[tied], ids[low[tied]]
+    return np.bincount(a, sizes[b], len(x)) + np.bincount(b, sizes[a], len(x)), low
 
 
 def link_similar(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -179,16 +171,28 @@ def link_similar(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
     dealt = dealt.select("rep", "size", "embedding", "filters", "filter", side.alias("side"), "tile", (F.col("filter") / FILTERS_PER_GROUP).cast("long").alias("lot"))
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("filter", "ascending"), ("rep", "ascending")])
-        filters = group.column("filter").to_numpy()
+        group = group.sort_by([("filter", "ascending"), ("rep", "ascending")]).combine_chunks()
+        filters, ids, side, sizes = (group.column(c).to_numpy() for c in ("filter", "rep", "side", "size"))
+        x = unit(matrix(group.column("embedding").combine_chunks()))
+        lists = group.column("filters").combine_chunks()
+        ends, passed = lists.offsets.to_numpy(), lists.values.to_numpy()
         starts = np.flatnonzero(np.diff(filters, prepend=-1))
-        found = [_tile(group.slice(a, b - a), similarity) for a, b in zip(starts, [*starts[1:], len(filters)]) if b - a > 1]
-        ids, n_links, a, b = (np.concatenate(x) if found else np.empty(0, np.int64) for x in (zip(*found) if found else [()] * 4))
-        counted = n_links > 0
-        none = np.full(len(a), 0)
-        return pa.table(
-            {"rep": np.concatenate([ids[counted], a]), "n_links": np.concatenate([n_links[counted], none]), "other": pa.concat_arrays([pa.nulls(int(counted.sum()), pa.int64()), pa.array(b, pa.int64())])}
-        )
+        found = []
+        for at, end in zip(starts.tolist(), [*starts[1:].tolist(), len(filters)]):
+
+            def earlier() -> tuple[np.ndarray, np.ndarray]:
+                member, lower = np.repeat(np.arange(end - at), np.diff(ends[at : end + 1])), passed[ends[at] : ends[end]]
+                return member[lower < filters[at]], lower[lower < filters[at]]
+
+            linked = _tile(x[at:end], side[at:end], sizes[at:end].astype(float), earlier, similarity) if end - at > 1 else None
+            if linked:
+                n_links, low = linked
+                own, counted, tied = ids[at:end], np.flatnonzero(n_links), np.flatnonzero(low != np.arange(end - at))
+                found.append((own[counted], n_links[counted].astype(np.int64), np.full(len(counted), -1)))
+                found.append((own[tied], np.zeros(len(tied), np.int64), own[low[tied]]))
+        rep, n_links, other = (np.concatenate(c) for c in zip(*found)) if found else [np.empty(0, np.int64)] * 3
+        kept = np.zeros(len(rep), bool) if not found else np.concatenate([np.full(len(f[0]), k % 2 == 0) for k, f in enumerate(found)])
+        return pa.table({"rep": rep, "n_links": n_links, "other": pa.array(other, pa.int64(), mask=kept)})
 
     found = save(dealt.groupBy("lot", "tile").applyInArrow(compare, "rep long, n_links long, other long"), "vector_links")
     counts = found.groupBy("rep").agg(F.sum("n_links").alias("others"))

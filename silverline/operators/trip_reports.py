@@ -77,7 +77,8 @@ def duration_quantiles(
     memory does not grow with the number of trips; the rank error is at most n / accuracy.
     """
     # Wall-clock difference of two TIMESTAMP_NTZ values; no time zone is involved.
-    duration = F.timestamp_diff("MICROSECOND", "tpep_pickup_datetime", "tpep_dropoff_datetime") / F.lit(1_000_000.0)
+    between = F.col("tpep_dropoff_datetime") - F.col("tpep_pickup_datetime")
+    duration = between.cast("interval second").cast("decimal(18,6)").cast("double")
     q = F.percentile_approx(duration, list(quantiles), accuracy)
     names = [f"p{round(x * 100):d}_seconds" for x in quantiles]
     return clean.groupBy(*spec.partition_by).agg(_count().alias("trips"), q.alias("_q")).select(

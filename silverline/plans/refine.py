@@ -3,8 +3,7 @@
 Dataflow of one run over the raw rows of some periods:
 
 1. Per period: routing counts and the NULL profile of the required columns, one row per
-   period, written to the metrics table. Either a first aggregate pass (reading only the
-   tested columns) or, for a few named periods, counters observed during step 3's write.
+   period, written to the metrics table, from a first pass that reads the tested columns.
 2. Out-of-period rows are written unchanged to quarantine, partitioned by period.
 3. Clean rows, labelled and without codes, are written to the clean table.
 
@@ -16,16 +15,15 @@ idempotent and never leave stale rows. Any failed write raises.
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from silverline.functions.periods import accepted_window
-from silverline.functions.quality import in_period, is_complete, rules_pass
+from silverline.functions.quality import in_period
 from silverline.operators.periods import filter_out_of_period
 from silverline.operators.quality import routing_counts
 from silverline.operators.refine import silver_rows
@@ -108,29 +106,6 @@ def period_slices(raw: DataFrame, periods: list[tuple[str, str]], spec: RefineSp
     return reduce(lambda a, b: a.unionByName(b), slices)
 
 
-# Runs over at most this many named periods observe their metrics during the clean-table
-# write instead of a separate pass (each period adds twelve counters to every row).
-FUSED_MAX_PERIODS = 4
-
-
-def _metric_counters(schema: StructType, periods: list[tuple[str, str]], spec: RefineSpec) -> list:
-    """Per named period, the run counters and NULL counts as global aggregate expressions."""
-    test = in_period(spec)
-    clean = F.coalesce(test, F.lit(False)) & is_complete(schema, spec.required) & rules_pass(spec.rules)
-    conditions = {
-        "total_count": F.lit(True),
-        "valid_count": test,
-        "invalid_count": ~test,
-        "unrouted_count": test.isNull(),
-        "clean_count": clean,
-    } | {f"null_{c}": F.col(c).isNull() for c in spec.required}
-    counters = []
-    for i, (y, m) in enumerate(periods):
-        match = (F.col(spec.year) == y) & (F.col(spec.month) == m)
-        counters += [F.count_if(match & cond).alias(f"p{i}__{name}") for name, cond in conditions.items()]
-    return counters
-
-
 def refine(
     spark: SparkSession,
     raw: DataFrame,
@@ -150,32 +125,15 @@ def refine(
     quarantine sink is then one scan with the row-level period test, so no file is read
     twice. The clean sink is always one scan.
 
-    Scans of the raw rows: with a few named periods on partitioned input (incremental
-    batches, monthly ingest, short backfills) the metrics are observed while the clean
-    table is written, so a run reads its periods once plus the skipped-through quarantine
-    scan. Otherwise a first aggregate pass, pruned to the tested columns, gives the metrics.
+    A first aggregate pass, pruned to the tested columns, gives the metrics. The quarantine
+    table is written next and the clean table last, however many periods are named. Rows that
+    lie in no period order are gathered by period first, which keeps the files few.
     """
     named = [parse_period(p) for p in dict.fromkeys(periods)] if periods is not None else None
     if named is not None:
         raw = select_periods(raw, named, spec)
-    fused = partitioned_input and named is not None and 0 < len(named) <= FUSED_MAX_PERIODS
-
-    if fused:
-        # Clean rows first; the counters see every row of the run as it is read.
-        observation = Observation(f"refine_metrics_{uuid.uuid4().hex}")
-        observed = raw.observe(observation, *_metric_counters(raw.schema, named, spec))
-        write_partitions(silver_rows(observed, spec), targets.silver_path, spec.partition_by)
-        got = observation.get
-        names = ["total_count", *COUNT_COLUMNS[1:], *[f"null_{c}" for c in spec.required]]
-        counted = {
-            (y, m): {spec.year: y, spec.month: m} | {n: int(got[f"p{i}__{n}"]) for n in names}
-            for i, (y, m) in enumerate(named)
-        }
-    else:
-        # One row per period, small enough to bring to the driver.
-        counted = {
-            (r[spec.year], r[spec.month]): r.asDict() for r in routing_counts(raw, spec, with_nulls=True).collect()
-        }
+    # One row per period, small enough to bring to the driver.
+    counted = {(r[spec.year], r[spec.month]): r.asDict() for r in routing_counts(raw, spec, with_nulls=True).collect()}
     run_periods = list(counted)
     if named is not None:
         zero = {c: 0 for c in COUNT_COLUMNS} | {f"null_{c}": 0 for c in spec.required}
@@ -203,16 +161,17 @@ def refine(
             quarantined = period_slices(raw, invalid_periods, spec, inside=False)
         else:
             quarantined = select_periods(filter_out_of_period(raw, spec), invalid_periods, spec)
-        write_partitions(quarantined, targets.quarantine_path, spec.partition_by)
+        write_partitions(quarantined.hint("rebalance", *spec.partition_by), targets.quarantine_path, spec.partition_by)
     clear_partitions(raw, targets.quarantine_path, spec.partition_by, no_invalid)
 
-    # Clean rows replace every period of the run (already written when fused).
+    # Clean rows replace every period of the run.
     clean_periods = [p for p in run_periods if counted[p]["clean_count"] > 0]
     no_clean = [p for p in run_periods if counted[p]["clean_count"] == 0]
-    if clean_periods and not fused:
+    if clean_periods:
         # Nearly every row of a period is clean, so statistics cannot skip row groups here:
         # one scan with the row-level test (its IsNotNull conjuncts pushed into the reader).
-        write_partitions(silver_rows(raw, spec), targets.silver_path, spec.partition_by)
+        clean = silver_rows(raw, spec)
+        write_partitions(clean if partitioned_input else clean.hint("rebalance", *spec.partition_by), targets.silver_path, spec.partition_by)
     clear_partitions(silver_rows(raw.limit(0), spec), targets.silver_path, spec.partition_by, no_clean)
 
     write_partitions(metrics, targets.metrics_path, spec.partition_by)

@@ -2,27 +2,23 @@
 
 The stream keeps a running sum per (key, window) in Spark's checkpointed state store and
 emits, in update mode, the windows each micro-batch changed, with their full running sums.
-``foreachBatch`` upserts those rows into a sink partitioned by the window's UTC month: the
-touched months are read, the changed windows replaced, the result cut from its lineage with
-a reliable ``checkpoint()`` (under ``spark.checkpoint.dir``), and only those months
-overwritten. The sink holds one row per key and window; a replayed batch carries the same
-absolute sums, so rewriting it changes nothing.
-
-Without ``lateness`` every point counts however late it arrives (state holds one row per key
-and five-minute window, which grows with the time span, not with the number of points).
-With ``lateness`` a watermark bounds the state, and points later than it are dropped.
+Each batch writes them to a folder of its own under the sink, so no earlier batch is touched
+and a stop at any moment loses nothing: a replayed batch replaces its own folder with the same
+sums. Readers take each window's sum from its latest batch.
+
+Every point counts however late it arrives. The state holds one row per key and five-minute
+window, which grows with the time span, not with the number of points.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from silverline.operators.alarms import Alarm, breaching, window_sums
-from silverline.sources.tables import path_exists, read_partitioned, work_root
+from silverline.sources.tables import read_partitioned
 
 
 def sums_schema(alarm: Alarm) -> StructType:
@@ -33,41 +29,14 @@ def sums_schema(alarm: Alarm) -> StructType:
             StructField("window_start", TimestampType(), True),
             StructField("window_end", TimestampType(), True),
             StructField(alarm.sum_name, DoubleType(), True),
-            StructField("window_month", StringType(), True),
+            StructField("batch_id", LongType(), True),
         ]
     )
 
 
-def _utc_month(ts: str) -> Column:
-    days = F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int")
-    return F.date_format(F.date_from_unix_date(days), "yyyy-MM")
-
-
-def upsert_sums(spark: SparkSession, updates: DataFrame, sink_path: str, alarm: Alarm) -> None:
-    """Replaces the windows in ``updates`` (absolute running sums) in the month-partitioned sink."""
-    keys = ([alarm.key_name] if alarm.key_name else []) + ["window_start"]
-    updates = updates.withColumn("window_month", _utc_month("window_start")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        months = [r[0] for r in updates.select("window_month").distinct().collect()]
-        if not months:
-            return
-        merged = updates
-        if path_exists(spark, sink_path):
-            current = read_partitioned(spark, sink_path, sums_schema(alarm)).filter(F.col("window_month").isin(months))
-            changed = updates.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
-            # Null-safe, so a window of the NULL key is replaced like any other.
-            same = [current[k].eqNullSafe(changed[f"changed_{k}"]) for k in keys]
-            kept = current.join(changed, same, "left_anti")
-            work_root(spark)
-            merged = kept.unionByName(updates).checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_month")
-            .parquet(sink_path)
-        )
-    finally:
-        updates.unpersist()
+def write_sums(updates: DataFrame, batch_id: int, sink_path: str) -> None:
+    """Writes the windows that a batch changed, as absolute running sums, to the batch's folder."""
+    updates.write.mode("overwrite").parquet(f"{sink_path.rstrip('/')}/batch_id={batch_id}")
 
 
 def start_alarm_stream(
@@ -75,17 +44,14 @@ def start_alarm_stream(
     alarm: Alarm,
     sink_path: str,
     checkpoint: str,
-    lateness: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Starts the streaming window sums of ``alarm`` over the streaming frame ``points``."""
-    if lateness:
-        points = points.withWatermark("ts", lateness)
     sums = window_sums(points, alarm)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_sums(batch.sparkSession, batch, sink_path, alarm)
+        write_sums(batch, batch_id, sink_path)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -97,10 +63,9 @@ def start_alarm_stream(
 
 def current_sums(spark: SparkSession, sink_path: str, alarm: Alarm) -> DataFrame:
     """The running sum of every (key, window) written by the stream."""
-    keys = [alarm.key_name] if alarm.key_name else []
-    return read_partitioned(spark, sink_path, sums_schema(alarm)).select(
-        *keys, "window_start", "window_end", alarm.sum_name
-    )
+    keys = ([alarm.key_name] if alarm.key_name else []) + ["window_start"]
+    latest = F.max_by(F.struct("window_end", alarm.sum_name), "batch_id").alias("latest")
+    return read_partitioned(spark, sink_path, sums_schema(alarm)).groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def alarm_windows(spark: SparkSession, sink_path: str, alarm: Alarm) -> DataFrame:

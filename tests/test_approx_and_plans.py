@@ -9,7 +9,7 @@ import math
 import os
 
 import pytest
-from conftest import duck, tables_dir
+from table_helpers import duck, tables_dir
 
 from silverline.operators.refine import clean_trips, silver_rows
 from silverline.plans import trip_queries as tq

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 
 from silverline.__main__ import main
 from silverline.plans.refine import read_metrics

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 from pyspark.sql import functions as F
 
 from silverline.operators.alarms import threshold_windows
@@ -69,7 +69,7 @@ def test_register_folder_by_prefix_and_table_drift(spark, scratch):
 
 def test_breach_summary_keeps_a_null_key(spark, scratch):
     import duckdb
-    from conftest import rows_of, sql_rows
+    from table_helpers import rows_of, sql_rows
 
     from silverline.operators.alarms import FUNCTION_ERRORS, breach_summary, failure_windows
     from silverline.plans.alarm_queries import ALARM_BREACH_SUMMARY_SQL
@@ -90,3 +90,19 @@ def test_breach_summary_keeps_a_null_key(spark, scratch):
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW metric_points AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     assert rows_of(got) == sql_rows(con, ALARM_BREACH_SUMMARY_SQL)
+
+
+def test_durations_do_not_depend_on_the_session_zone(spark):
+    """A 20-minute trip across the hour that New York skips in spring."""
+    from silverline.operators.trip_reports import duration_quantiles
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        trip = spark.sql(
+            "SELECT '2024' AS year, '03' AS month, TIMESTAMP_NTZ '2024-03-10 01:50:00' AS tpep_pickup_datetime,"
+            " TIMESTAMP_NTZ '2024-03-10 02:10:00' AS tpep_dropoff_datetime"
+        )
+        assert duration_quantiles(trip).first().p50_seconds == 1200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

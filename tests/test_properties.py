@@ -8,7 +8,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 from hypothesis import HealthCheck, Phase, given, settings
-from conftest import rows_of
+from table_helpers import rows_of
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 

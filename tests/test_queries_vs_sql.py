@@ -4,7 +4,7 @@ on the small and medium table folders and on the folder with nulls and repeated
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck, tables_dir
+from table_helpers import assert_same, duck, tables_dir
 
 from silverline.plans import alarm_queries as aq
 from silverline.plans import catalog_queries as cq

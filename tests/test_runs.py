@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import duck, rows_of, sql_rows, tables_dir
+from table_helpers import duck, rows_of, sql_rows, tables_dir
 from pyspark.sql import functions as F
 
 from silverline.operators.periods import filter_out_of_period

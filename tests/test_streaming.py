@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import rows_of, tables_dir
+from table_helpers import rows_of, tables_dir
 from pyspark.sql import functions as F
 
 import silverline.plans.refine as refine_module
@@ -125,22 +125,10 @@ def test_stream_alarm_equals_batch_with_restarts(spark, scratch, alarm):
     assert rows_of(alarm_windows(spark, sink, alarm)) == rows_of(failure_windows(points, alarm))
 
 
-def test_stream_alarm_with_long_lateness_equals_batch(spark, scratch):
-    points = read_table(spark, tables_dir("sf0.001"), "metric_points")
-    inbox, sink, checkpoint = (os.path.join(scratch, d) for d in ("inbox", "sink", "checkpoint"))
-    points.write.parquet(inbox)
-    query = start_alarm_stream(
-        points_file_stream(spark, inbox, points.schema), FUNCTION_ERRORS, sink, checkpoint, lateness="3650 days"
-    )
-    query.awaitTermination()
-    assert query.exception() is None
-    assert rows_of(alarm_windows(spark, sink, FUNCTION_ERRORS)) == rows_of(failure_windows(points, FUNCTION_ERRORS))
-
-
-def test_sink_upsert_replaces_changed_windows_only(spark, scratch):
+def test_sink_gives_the_latest_sum_of_each_window(spark, scratch):
     from datetime import datetime
 
-    from silverline.streaming.alarm_stream import current_sums, upsert_sums
+    from silverline.streaming.alarm_stream import current_sums, write_sums
 
     schema = "function_name string, window_start timestamp, window_end timestamp, failures double"
 
@@ -151,12 +139,12 @@ def test_sink_upsert_replaces_changed_windows_only(spark, scratch):
 
     sink = os.path.join(scratch, "sums")
     # Made-up running sums: a NULL function, a NULL sum and windows in three months.
-    upsert_sums(spark, batch([("a", "2024-01-31 23:00:00", 1.0), (None, "2024-01-31 23:00:00", 2.0),
-                              ("b", "2024-02-01 00:00:00", None), ("c", "2024-03-05 10:00:00", 4.0)]), sink, FUNCTION_ERRORS)
+    write_sums(batch([("a", "2024-01-31 23:00:00", 1.0), (None, "2024-01-31 23:00:00", 2.0),
+                              ("b", "2024-02-01 00:00:00", None), ("c", "2024-03-05 10:00:00", 4.0)]), 9, sink)
     second = batch([("a", "2024-01-31 23:00:00", 3.0), (None, "2024-01-31 23:00:00", 5.0),
                     ("b", "2024-02-01 00:00:00", 1.0), ("d", "2024-02-01 00:00:00", 0.0)])
-    upsert_sums(spark, second, sink, FUNCTION_ERRORS)
-    upsert_sums(spark, second, sink, FUNCTION_ERRORS)
+    write_sums(second.limit(1), 10, sink)
+    write_sums(second, 10, sink)
     want = {("a", "2024-01-31 23:00:00", 3.0), (None, "2024-01-31 23:00:00", 5.0), ("b", "2024-02-01 00:00:00", 1.0),
             ("d", "2024-02-01 00:00:00", 0.0), ("c", "2024-03-05 10:00:00", 4.0)}
     got = [(r.function_name, str(r.window_start), r.failures) for r in current_sums(spark, sink, FUNCTION_ERRORS).collect()]

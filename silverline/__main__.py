@@ -29,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
     land.add_argument("--source", required=True, help="path template with {year_month}")
     land.add_argument("--raw", required=True, help="raw table folder")
     land.add_argument("--periods", required=True, help="comma-separated YYYY-MM periods")
+    land.add_argument("--raw-table", help="registered raw table, database.table, whose schema the files must fit")
 
     refine = sub.add_parser("refine", help="refine raw rows into quarantine and clean tables")
     refine.add_argument("--raw-table", required=True, help="registered raw table, database.table")
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--raw", required=True)
     ingest.add_argument("--database", required=True)
     ingest.add_argument("--out", help="refine the landed periods into this folder")
+    ingest.add_argument("--receipts", help="folder for audit receipts (default: the raw folder's name with _receipts)")
 
     refresh = sub.add_parser("refresh", help="register or sync a table folder and report drift")
     refresh.add_argument("--path", required=True)
@@ -63,7 +65,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "land":
         from silverline.sources.landing import land_monthly
 
-        landed = land_monthly(spark, args.source, _periods(args.periods), args.raw)
+        schema = spark.table(args.raw_table).schema if args.raw_table else None
+        landed = land_monthly(spark, args.source, _periods(args.periods), args.raw, schema=schema)
         print("landed", ", ".join(f"{y}-{m}" for y, m in landed))
     elif args.command == "refine":
         from silverline.plans.refine import RefineTargets, refine
@@ -84,7 +87,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
         targets = RefineTargets.under(args.out) if args.out else None
         runs = spark.read.parquet(args.runs)
-        result = monthly_ingest(spark, runs, args.source, args.raw, args.database, refine_targets=targets)
+        result = monthly_ingest(spark, runs, args.source, args.raw, args.database, refine_targets=targets, receipts_path=args.receipts)
         result.groupBy("year_month", "landed_rows").count().orderBy("year_month").show(1000, False)
     elif args.command == "refresh":
         from silverline.plans.catalog_refresh import refresh_table

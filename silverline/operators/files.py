@@ -6,7 +6,9 @@ are shuffled, never the file contents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.files import content_digest, md5_hex, size_mb
@@ -61,3 +63,26 @@ def duplicate_files(
         .filter(F.col("files") >= 2)
         .select("md5", "files", "file_ids", "periods", "size_bytes")
     )
+
+
+def _days_later(instant: str | Column, days: int) -> Column:
+    """``days`` times 24 hours after an instant, whatever the session's zone."""
+    return F.timestamp_micros(F.unix_micros(instant) + F.lit(days * 86_400_000_000))
+
+
+def landing_expiry(files: DataFrame, as_of: datetime, keep_days: int = 365, keep_replaced_days: int = 30) -> DataFrame:
+    """When each file landed up to ``as_of`` was replaced and when it is due for removal.
+
+    A file is stored under its period and the last part of its name; the next landing under
+    both (at equal times the larger ``file_id``) replaces it. It expires ``keep_days`` after
+    its landing, or ``keep_replaced_days`` after its replacement if that is earlier.
+    """
+    stored = files.filter(F.col("landed_at") <= F.lit(as_of)).select(
+        "file_id", "year_month", F.substring_index("file_name", "/", -1).alias("object_name"), "landed_at"
+    )
+    landings = Window.partitionBy("year_month", "object_name").orderBy("landed_at", "file_id")
+    replaced = stored.withColumn("replaced_at", F.lead("landed_at").over(landings))
+    expires = F.least(_days_later("landed_at", keep_days), _days_later("replaced_at", keep_replaced_days))
+    return replaced.select(
+        "file_id", "year_month", "object_name", "replaced_at", expires.alias("expires_at"), (expires <= F.lit(as_of)).alias("expired")
+    )

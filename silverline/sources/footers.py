@@ -53,7 +53,8 @@ def arrow_type_name(t) -> str:
     return str(t)
 
 
-def _open(path: str):
+def open_path(path: str):
+    """The Arrow file system of a path and the path within it."""
     from pyarrow import fs
 
     if path.startswith("file:"):
@@ -69,7 +70,7 @@ def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path in batch["path"]:
-            filesystem, local = _open(path)
+            filesystem, local = open_path(path)
             schema = pq.read_schema(local, filesystem=filesystem)
             cols = [{"name": f.name, "type": arrow_type_name(f.type)} for f in schema]
             out.append({"file_path": path, "columns": cols})

@@ -70,6 +70,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def files_in(spark: SparkSession, path: str) -> list[str]:
+    """The file ``path``, or the data files directly in the folder ``path``, hidden ones left out."""
+    p, fs = _hadoop_path(spark, path)
+    if fs.getFileStatus(p).isFile():
+        return [fs.makeQualified(p).toString()]
+    files = [s.getPath() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(f.toString() for f in files if f.getName()[0] not in "._")
+
+
 def partition_path(path: str, partition_by: tuple[str, ...], values: tuple[str, ...]) -> str:
     return path.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in zip(partition_by, values))
 

@@ -64,6 +64,8 @@ CASES += [
     (aq, "late_metric_points", aq.LATE_METRIC_POINTS_SQL),
     (aq, "alarm_breach_summary", aq.ALARM_BREACH_SUMMARY_SQL),
     (iq, "due_period", iq.DUE_PERIOD_SQL),
+    (iq, "periods_to_rerun", iq.PERIODS_TO_RERUN_SQL),
+    (fq, "expire_landed_files", fq.EXPIRE_LANDED_FILES_SQL),
 ]
 
 WRITE_CASES = [

@@ -3,6 +3,7 @@ landing replaces periods, and the catalog registers and syncs partitions."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -21,7 +22,7 @@ from silverline.plans.refine import (
     refine,
 )
 from silverline.sources.catalog import qualified, register_table, scan_table, sync_partitions, table_partitions
-from silverline.sources.landing import audit_files, land_monthly, parse_period
+from silverline.sources.landing import CHUNK_BYTES, audit_files, land_monthly, parse_period
 from silverline.sources.tables import read_partitioned, read_table, with_string_partitions
 
 SMALL = "sf0.001"
@@ -127,6 +128,39 @@ def test_audit_of_known_bytes(spark, scratch):
     ]
 
 
+def test_audit_covers_empty_files_and_files_of_several_chunks(spark, scratch):
+    data = {"empty": b"", "long": bytes(range(256)) * (80 << 10)}
+    for name, content in data.items():
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(content)
+    assert len(data["long"]) > 2 * CHUNK_BYTES
+    receipts = audit_files(spark, {"2024-01": os.path.join(scratch, "empty"), "2024-02": os.path.join(scratch, "long")})
+    got = {r.year_month: (r.size_mb, r.md5) for r in receipts.collect()}
+    assert got == {
+        "2024-01": (0.0, hashlib.md5(b"").hexdigest()),
+        "2024-02": (20.0, hashlib.md5(data["long"]).hexdigest()),
+    }
+
+
+def test_later_files_are_fitted_to_the_table_or_refused(spark, scratch):
+    # Made-up trips: the second month spells and types its columns differently, the third has a half code.
+    src, bronze = f"{scratch}/src", f"{scratch}/bronze"
+    template = f"{src}/{{year_month}}"
+    spark.createDataFrame([(1, 2, "a"), (2, None, "b")], "id long, code long, note string").write.parquet(f"{src}/2023-11")
+    spark.createDataFrame([(3.0, 5, 9), (None, 6, 9)], "CODE double, id int, extra int").write.parquet(f"{src}/2023-12")
+    land_monthly(spark, template, ["2023-11"], bronze)
+    register_table(spark, bronze, "fitted", "fit_test")
+    schema = scan_table(spark, qualified("fit_test", "fitted")).schema
+    assert land_monthly(spark, template, ["2023-12"], bronze, schema=schema) == {("2023", "12"): 2}
+    sync_partitions(spark, qualified("fit_test", "fitted"))
+    for bad in (1.5, float("nan"), 1e300):
+        spark.createDataFrame([(1, bad)], "id long, code double").write.mode("overwrite").parquet(f"{scratch}/bad/2023-11")
+        with pytest.raises(ValueError, match="code"):
+            land_monthly(spark, f"{scratch}/bad/{{year_month}}", ["2023-11"], bronze, schema=schema)
+    got = sorted(tuple(r) for r in scan_table(spark, qualified("fit_test", "fitted")).select("id", "code", "note", "month").collect())
+    assert got == [(1, 2, "a", "11"), (2, None, "b", "11"), (5, 3, None, "12"), (6, None, None, "12")]
+
+
 def test_register_and_sync(spark, raw, scratch):
     bronze = os.path.join(scratch, "bronze")
     raw.filter("year = '2023'").write.partitionBy("year", "month").parquet(bronze)
@@ -256,3 +290,5 @@ def test_monthly_ingest_registers_then_syncs(spark, raw, scratch):
     registered = {tuple(r) for r in table_partitions(spark, "`ingest_test`.`bronze_trips`").collect()}
     assert registered == {("2023", "11"), ("2023", "12"), ("2024", "01")}
     assert {(r.year, r.month) for r in read_metrics(spark, f"{refined}/metrics").collect()} == registered
+    receipts = spark.read.parquet(f"{bronze}_receipts").select("year_month").distinct().collect()
+    assert {r.year_month for r in receipts} == {"2023-11", "2023-12", "2024-01"}

@@ -39,6 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     inc = sub.add_parser("incremental", help="refine only periods with newly arrived raw files")
     inc.add_argument("--raw", required=True, help="raw table folder, partitioned by year and month")
+    inc.add_argument("--raw-table", help="registered raw table, database.table, whose schema the files have")
     inc.add_argument("--out", required=True)
     inc.add_argument("--checkpoint", required=True)
     inc.add_argument("--database")
@@ -78,7 +79,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         from silverline.plans.refine import RefineTargets
         from silverline.streaming.refine_stream import refine_incremental
 
-        schema = spark.read.parquet(args.raw).schema
+        schema = spark.table(args.raw_table).schema if args.raw_table else spark.read.parquet(args.raw).schema
         targets = RefineTargets.under(args.out, args.database)
         refine_incremental(spark, args.raw, schema, targets, args.checkpoint).show(1000, False)
     elif args.command == "ingest":

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from silverline.operators.periods import filter_out_of_period
 from silverline.operators.refine import silver_rows
+from silverline.plans.reclaim import reclaim
 from silverline.plans.refine import (
     RefineTargets,
     read_null_profile,
@@ -76,9 +77,11 @@ FROM routed GROUP BY ALL"""
 
 
 def backfill_periods(spark: SparkSession, tables_dir: str, periods: tuple[str, ...] = DEFAULT_BACKFILL) -> DataFrame:
-    """Re-runs the refinement for the named periods only, replacing just their partitions."""
-    root = new_run_folder(spark, "backfill")
-    return refine(spark, raw_trips(spark, tables_dir), RefineTargets.under(root), TRIPS, list(periods), False)
+    """Refines all periods, then the named ones again, which replaces just their partitions."""
+    targets = RefineTargets.under(new_run_folder(spark, "backfill"))
+    raw = raw_trips(spark, tables_dir)
+    refine(spark, raw, targets, partitioned_input=False)
+    return refine(spark, raw, targets, periods=list(periods), partitioned_input=False)
 
 
 BACKFILL_PERIODS_SQL = (
@@ -86,6 +89,31 @@ BACKFILL_PERIODS_SQL = (
 )
 
 
+def reclaim_quarantined_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full run, then misfiled trips moved from quarantine to the clean table; where each belongs."""
+    targets = RefineTargets.under(new_run_folder(spark, "reclaim"))
+    raw = raw_trips(spark, tables_dir)
+    refine(spark, raw, targets, partitioned_input=False)
+    return reclaim(raw, targets)
+
+
+RECLAIM_QUARANTINED_TRIPS_SQL = """
+WITH misfiled AS (
+    SELECT *, strftime(tpep_dropoff_datetime, '%Y') AS new_year, strftime(tpep_dropoff_datetime, '%m') AS new_month
+    FROM trip_records
+    WHERE CAST(tpep_dropoff_datetime AS DATE) < CAST(year || '-' || month || '-01' AS DATE) - 2
+       OR CAST(tpep_dropoff_datetime AS DATE) > last_day(CAST(year || '-' || month || '-01' AS DATE)) + 2
+)
+SELECT trip_id, year, month, new_year, new_month,
+       (new_year, new_month) IN (SELECT (year, month) FROM trip_records)
+       AND VendorID IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+       AND trip_distance IS NOT NULL AND NOT isnan(trip_distance)
+       AND total_amount IS NOT NULL AND NOT isnan(total_amount)
+       AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+       AND coalesce(trip_distance > 0 AND tpep_dropoff_datetime > tpep_pickup_datetime, false) AS reclaimed
+FROM misfiled"""
+
+
 def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-period rows written to an empty quarantine folder by period, read back."""
     raw = raw_trips(spark, tables_dir)

@@ -24,4 +24,8 @@ def test_land_refresh_refine(spark, scratch, capsys):
     metrics = {(r.year, r.month): r.total_count for r in read_metrics(spark, f"{out}/metrics").collect()}
     expected = {(r.year, r.month): r["count"] for r in raw.filter("(year = '2023' AND month = '12') OR (year = '2024' AND month = '01')").groupBy("year", "month").count().collect()}
     assert metrics == expected
+    again = os.path.join(scratch, "incremental")
+    args = ["--raw", bronze, "--raw-table", "cli_test.bronze_trips", "--out", again, "--checkpoint", os.path.join(scratch, "checkpoint")]
+    assert main(["incremental", *args], spark) == 0
+    assert {(r.year, r.month): r.total_count for r in read_metrics(spark, f"{again}/metrics").collect()} == expected
     assert "landed 2023-12, 2024-01" in capsys.readouterr().out

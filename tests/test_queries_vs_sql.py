@@ -72,6 +72,7 @@ WRITE_CASES = [
     (rq, "refine_trips", rq.REFINE_TRIPS_SQL),
     (rq, "refine_null_profile_by_period", rq.REFINE_NULL_PROFILE_BY_PERIOD_SQL),
     (rq, "backfill_periods", rq.BACKFILL_PERIODS_SQL),
+    (rq, "reclaim_quarantined_trips", rq.RECLAIM_QUARANTINED_TRIPS_SQL),
     (rq, "write_quarantine", tq.OUT_OF_PERIOD_TRIPS_SQL),
     (rq, "write_silver", tq.SILVER_TRIPS_SQL),
     (rq, "register_silver_table", rq.REGISTER_SILVER_TABLE_SQL),

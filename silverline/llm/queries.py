@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.embedding_dedup import link_similar, usable
+from silverline.llm.language_id import fit_languages, predict_language
+from silverline.llm.lexical_search import rank_documents
 from silverline.llm.line_dedup import remove_repeated_lines
 from silverline.llm.lm_scoring import score_texts
 from silverline.llm.packing import pack_documents
@@ -22,6 +24,8 @@ from silverline.sources.tables import read_table
 FOLDS = 7
 HELD_OUT_FOLD = 2
 TUNING_FOLD = 3
+LANGUAGE_FOLDS = 3
+LANGUAGE_HELD_OUT = 1
 SEARCH_EVERY = 50
 MATCHES = 5
 
@@ -89,3 +93,16 @@ def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.where(usable(F.col("values")) | zero).select("id", scaled.alias("values"))
     found = top_matches(rows.where(f"id % {SEARCH_EVERY} = 0"), rows, MATCHES)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document's text, learned from two thirds of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS == LANGUAGE_HELD_OUT
+    model = fit_languages(docs.where(~held_out))
+    return predict_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

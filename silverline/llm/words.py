@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +56,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = x ^ (x >> np.uint64(33))
     x = x * _MIX
     return x ^ (x >> np.uint64(33))
+
+
+def words_of(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """The longest runs of bytes that ``in_word`` marks, A-Z in lower case, and their number per text.
+
+    ``in_word`` takes all UTF-8 bytes at once. A NULL text has no words.
+    """
+    texts = pc.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    given = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data and len(texts) else np.empty(0, np.uint8)
+    lower = np.where((given >= 65) & (given <= 90), given | 32, given)
+    spaced = np.where(in_word(given), lower, np.uint8(32)).astype(np.uint8)
+    own = (ends - ends[0]).astype(np.int32) if len(texts) else np.zeros(1, np.int32)
+    return split_words(pa.StringArray.from_buffers(len(texts), pa.py_buffer(own), pa.py_buffer(spaced)))

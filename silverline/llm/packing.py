@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,51 +22,91 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Lengths are planned in steps of this many tokens; real pieces lie in the sequence without gaps.
 STEP = 8
-#: Tokenised words that a worker keeps; beyond that it starts anew.
+#: Tokenised words that a worker keeps between slices of text.
 KEPT_WORDS = 600_000
-_tokenizers: dict[str, tuple] = {}
+#: Lower-case letters in their composed form, then marks: what most words are made of.
+_SIMPLE = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+_vocabularies: dict[str, _Vocabulary] = {}
 
 
-def _load(path: str) -> tuple:
-    """The tokenizer of a file and the words it has met, kept by the worker between tasks."""
-    if path not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+def _runs(flat: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``which`` of ``flat`` one after another, and their sizes; run k lies between ``ends[k]`` and ``ends[k + 1]``."""
+    sizes = np.diff(ends)[which]
+    stops = np.cumsum(sizes)
+    at = np.repeat(ends[which] - (stops - sizes), sizes) + np.arange(stops[-1] if len(stops) else 0)
+    return flat[at], sizes
+
 
-        _tokenizers[path] = (Tokenizer.from_file(path), {})
-    return _tokenizers[path]
+class _Vocabulary:
+    """A tokenizer and the ids of words that it has met, held in flat arrays."""
 
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-def _plain(word: str) -> str:
-    """The word in lower case, unless it may hold a special token, which is matched as written."""
-    return word if "<|" in word else word.lower() if word.isascii() else word
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.letters = self._letters()
+
+    def _letters(self) -> dict[int, str] | None:
+        """How the model spells each letter, if the tokenizer keeps runs of letters and of marks whole."""
+        if self.tokenizer.pre_tokenizer is None:
+            return None
+        split = lambda text: [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        letters = {c: "".join(split(chr(c))) for c in [*range(0x61, 0x7B), *range(0xDF, 0x100)] if _SIMPLE.fullmatch(chr(c))}
+        return letters if split("a\u00e9z.,;:!?") == ["a\u00e9z".translate(letters), ".,;:!?"] else None
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word. Simple words go straight to the model, which takes a quarter of the time."""
+        found: list[list[int]] = [[]] * len(words)
+        others, tokenize = [], self.tokenizer.model.tokenize
+        for k, word in enumerate(words):
+            simple = _SIMPLE.fullmatch(word) if self.letters else None
+            if simple:
+                found[k] = [t.id for part in (simple[1].translate(self.letters), simple[2]) if part for t in tokenize(part)]
+            else:
+                others.append(k)
+        for at in range(0, len(others), 10_000):
+            part = others[at : at + 10_000]
+            for k, code in zip(part, self.tokenizer.encode_batch_fast([words[k] for k in part], add_special_tokens=False)):
+                found[k] = code.ids
+        return found
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where the runs of distinct ``words`` lie in ``ids``. When too many are kept, those that
+        occur in this slice of text as well stay: frequent words are in every slice."""
+        known = pc.index_in(words, self.words)
+        new = words.filter(pc.is_null(known))
+        if not len(new):
+            return known.to_numpy()
+        if len(self.words) + len(new) > KEPT_WORDS:
+            kept = known.drop_null()
+            self.words = self.words.take(kept)
+            self.ids, sizes = _runs(self.ids, self.ends, kept.to_numpy())
+            self.ends = np.concatenate([[0], np.cumsum(sizes)])
+        codes = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(codes), np.uint32, int(sizes.sum()))])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        return pc.index_in(words, self.words).to_numpy()
 
 
 def word_ids(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of every word one after another, and their number per word.
 
-    Each distinct word is tokenised once. This gives the ids of the whole text for tokenizers
-    that drop white space and never join tokens across it.
+    Each distinct word is tokenised once, A-Z in lower case unless the word may hold a special
+    token, which is matched as written. This gives the ids of the whole text for tokenizers
+    that ignore case, drop white space and never join tokens across it.
     """
-    tokenizer, known = _load(path)
+    if path not in _vocabularies:
+        _vocabularies[path] = _Vocabulary(path)
+    known = _vocabularies[path]
     coded = words.dictionary_encode()
-    texts = [_plain(w) for w in coded.dictionary.to_pylist()]
-    if len(known) > KEPT_WORDS:
-        known.clear()
-    new = list({t for t in texts if t not in known})
-    for at in range(0, len(new), 10_000):
-        part = new[at : at + 10_000]
-        for text, code in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[text] = np.array(code.ids, np.uint32).tobytes()
-    each = [known[t] for t in texts]
-    sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
-    flat = np.frombuffer(b"".join(each), np.uint32)
-    which = coded.indices.to_numpy(zero_copy_only=False)
-    counts = sizes[which]
-    ends = np.cumsum(counts)
-    begins = (np.cumsum(sizes) - sizes)[which]
-    at = np.repeat(begins - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
-    return flat[at], counts
+    written = coded.dictionary
+    plain = pc.if_else(pc.match_substring(written, "<|"), written, pc.ascii_lower(written)).dictionary_encode()
+    places = known.places(plain.dictionary)[plain.indices.to_numpy(zero_copy_only=False)]
+    return _runs(known.ids, known.ends, places[coded.indices.to_numpy(zero_copy_only=False)])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = True) -> DataFrame:

@@ -27,7 +27,8 @@ from silverline.functions.quality import in_period
 from silverline.operators.periods import filter_out_of_period
 from silverline.operators.quality import routing_counts
 from silverline.operators.refine import silver_rows
-from silverline.sources.catalog import register_table
+from silverline.sources.catalog import qualified, register_table
+from silverline.sources.compaction import keep_replaced
 from silverline.sources.landing import parse_period
 from silverline.sources.tables import clear_partitions, read_partitioned, with_string_partitions, write_partitions
 from silverline.spec import TRIPS, RefineSpec
@@ -184,6 +185,7 @@ def refine(
             spec.partition_by,
             silver_schema(raw.schema, spec),
         )
+        keep_replaced(spark, qualified(targets.database, targets.silver_table), run_periods, spec.partition_by)
     # The run's own counts, independent of the files a later run may replace.
     return metrics.select(spec.year, spec.month, *COUNT_COLUMNS)
 

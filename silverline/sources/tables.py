@@ -59,6 +59,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/silverline/{job}/{uuid.uuid4().hex}"
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that :func:`new_run_folder` named earlier in the same run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

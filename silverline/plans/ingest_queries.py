@@ -85,3 +85,43 @@ SELECT strftime(date_trunc('month', timezone('UTC', fired_at)) - INTERVAL 2 MONT
        count(*) AS runs, CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS failed_runs,
        max(fired_at) FILTER (WHERE NOT failed) AS last_success_at, bool_and(failed) AS needs_rerun
 FROM outcome GROUP BY ALL"""
+
+
+def trace_landings(files: DataFrame, runs: DataFrame, seconds: int = RUN_SECONDS) -> DataFrame:
+    """Each landed file with the ingest run that landed it, or NULLs if no run explains it.
+
+    That is the last run to start, among those that take the file's ``year_month`` and were within
+    ``seconds`` of their start when it landed; the larger ``run_id`` at equal starts. Files and
+    runs meet on the month and on time slots of that length, of which a run touches two. All
+    files landed at one moment for one month share their run, which is looked up once.
+    """
+    span = seconds * 1_000_000
+    landed, fired = F.unix_micros("landed_at"), F.unix_micros("fired_at")
+    moments = files.select("year_month", "landed_at", landed.alias("at"), F.floor(landed / span).alias("slot")).distinct()
+    slot = F.floor(fired / span)
+    starts = runs.select(
+        due_period_of("fired_at").alias("year_month"), fired.alias("start"), "run_id", "trigger_kind", F.explode(F.array(slot, slot + 1)).alias("slot")
+    )
+    last = F.max(F.struct("start", "run_id", "trigger_kind")).alias("run")
+    found = (
+        moments.join(starts, ["year_month", "slot"])
+        .where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + span))
+        .groupBy("year_month", "landed_at", "at")
+        .agg(last)
+    )
+    delay = F.floor((F.col("at") - F.col("run.start")) / 1_000_000).alias("delay_seconds")
+    return files.join(found, ["year_month", "landed_at"], "left").select("file_id", "year_month", "run.run_id", "run.trigger_kind", delay)
+
+
+def trace_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest run that landed each file, and the files that no run explains."""
+    return trace_landings(read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "ingest_runs"))
+
+
+TRACE_LANDED_FILES_SQL = """
+SELECT file_id, year_month, run_id, trigger_kind,
+       CAST(floor((epoch_us(landed_at) - epoch_us(fired_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM landing_files LEFT JOIN ingest_runs
+  ON strftime(date_trunc('month', timezone('UTC', fired_at)) - INTERVAL 2 MONTH, '%Y-%m') = year_month
+ AND landed_at >= fired_at AND landed_at < fired_at + INTERVAL 300 SECOND
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY fired_at DESC, run_id DESC) = 1"""

@@ -27,6 +27,7 @@ from silverline.functions.quality import in_period
 from silverline.operators.periods import filter_out_of_period
 from silverline.operators.quality import routing_counts
 from silverline.operators.refine import silver_rows
+from silverline.plans.profiles import profile_schema, store_profiles
 from silverline.sources.catalog import qualified, register_table
 from silverline.sources.compaction import keep_replaced
 from silverline.sources.landing import parse_period
@@ -41,13 +42,15 @@ COUNT_COLUMNS = ("total_count", "valid_count", "invalid_count", "unrouted_count"
 @dataclass(frozen=True)
 class RefineTargets:
     """Where a run writes: clean table, quarantine and metrics folders, and optionally the
-    catalog database and table name under which the clean table is registered."""
+    catalog database and table name under which the clean table is registered, and a folder for
+    value profiles of the clean rows (see :mod:`silverline.plans.profiles`)."""
 
     silver_path: str
     quarantine_path: str
     metrics_path: str
     database: str | None = None
     silver_table: str = "silver_trips"
+    profiles_path: str | None = None
 
     @staticmethod
     def under(root: str, database: str | None = None) -> "RefineTargets":
@@ -175,6 +178,12 @@ def refine(
         write_partitions(clean if partitioned_input else clean.hint("rebalance", *spec.partition_by), targets.silver_path, spec.partition_by)
     clear_partitions(silver_rows(raw.limit(0), spec), targets.silver_path, spec.partition_by, no_clean)
 
+    if targets.profiles_path:
+        if clean_periods:
+            written = read_silver(spark, targets.silver_path, raw.schema, spec)
+            store_profiles(select_periods(written, clean_periods, spec), targets.profiles_path, spec)
+        clear_partitions(spark.createDataFrame([], profile_schema(spec)), targets.profiles_path, spec.partition_by, no_clean)
+
     write_partitions(metrics, targets.metrics_path, spec.partition_by)
     if targets.database:
         register_table(

@@ -65,6 +65,7 @@ CASES += [
     (aq, "alarm_breach_summary", aq.ALARM_BREACH_SUMMARY_SQL),
     (iq, "due_period", iq.DUE_PERIOD_SQL),
     (iq, "periods_to_rerun", iq.PERIODS_TO_RERUN_SQL),
+    (iq, "trace_landed_files", iq.TRACE_LANDED_FILES_SQL),
     (fq, "expire_landed_files", fq.EXPIRE_LANDED_FILES_SQL),
 ]
 

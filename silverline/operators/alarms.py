@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.time import delay_seconds
@@ -43,12 +43,16 @@ FUNCTION_ERRORS = Alarm("functions", "Errors", "FunctionName", key_name="functio
 JOB_FAILED_TASKS = Alarm("etl", "driver.aggregate.numFailedTasks", None, key_name=None, sum_name="failed_tasks")
 
 
-def alarm_points(points: DataFrame, alarm: Alarm) -> DataFrame:
-    """The points an alarm reads: its namespace, metric and, if keyed, dimension name."""
+def feeds(alarm: Alarm) -> Column:
+    """TRUE for the points an alarm reads: its namespace, metric and, if keyed, dimension name."""
     cond = (F.col("namespace") == alarm.namespace) & (F.col("metric_name") == alarm.metric_name)
     if alarm.dimension_name is not None:
         cond = cond & (F.col("dimension_name") == alarm.dimension_name)
-    return points.filter(cond)
+    return cond
+
+
+def alarm_points(points: DataFrame, alarm: Alarm) -> DataFrame:
+    return points.filter(feeds(alarm))
 
 
 def _keys(alarm: Alarm) -> list:

@@ -17,9 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.llm.blocks import LAST_ID, grow, rows_of, save, shrink
+from silverline.llm.blocks import LAST_ID, grow, rows_of, shrink
 from silverline.llm.topk_search import best_of_tile
 from silverline.llm.words import hash_words, slices, words_of
+from silverline.sources.tables import save
 
 OWNERS = 4
 #: Bounds of one shard's text and of one bundle, and so of the scores that a bundle carries.

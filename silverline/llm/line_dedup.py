@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.blocks import save
+from silverline.sources.tables import save
 
 #: One line in this many ends a chunk.
 LINES_PER_CHUNK = 3
@@ -53,15 +53,18 @@ def remove_repeated_lines(docs: DataFrame, every: int = LINES_PER_CHUNK) -> Data
     A NULL text stays NULL, chunks of white space stay, and rows equal in ``doc_id`` and
     ``text`` are treated alike, as one document.
     """
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_key": F.xxhash64("text")})
-    chunks = keyed.select("_id", "_key", F.explode(line_chunks(F.col("text"), every)).alias("c")).select("_id", "_key", "c.*")
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), known.alias("_id"), F.xxhash64("text").alias("_key"))
+    chunks = keyed.select("_id", "_key", F.explode(line_chunks(F.col("doc.text"), every)).alias("c")).select("_id", "_key", "c.*")
     chunks = chunks.where((F.col("lines") > 1) & F.col("body").rlike(r"\S")).withColumn("hash", F.xxhash64("body"))
     place = F.struct("_id", "_key", "no")
     again = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash")
+    # Aggregates are written first: between plain tables, Spark splits the join of a common passage.
+    again = save(again, "repeated_hashes")
     likely = save(chunks.hint("merge").join(again, "hash"), "line_chunks")
-    firsts = likely.groupBy("hash", "body").agg(F.min(place).alias("first"))
+    firsts = save(likely.groupBy("hash", "body").agg(F.min(place).alias("first")), "first_chunks")
     gone = likely.join(firsts, ["hash", "body"]).where(place != F.col("first"))
     gone = save(gone.groupBy("_id", "_key").agg(F.collect_set("no").alias("_gone")), "repeated_lines")
-    left = F.filter(line_chunks(F.col("text"), every), lambda c: ~F.array_contains("_gone", c["no"]))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda c: c["body"]), "\n"))
-    return keyed.hint("merge").join(gone, ["_id", "_key"], "left").withColumn("text", text).select(*docs.columns)
+    left = F.filter(line_chunks(F.col("doc.text"), every), lambda c: ~F.array_contains("_gone", c["no"]))
+    text = F.when(F.col("_gone").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(left, lambda c: c["body"]), "\n"))
+    return keyed.hint("merge").join(gone, ["_id", "_key"], "left").select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

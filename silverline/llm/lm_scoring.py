@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from silverline.llm import blocks as B
 from silverline.llm.words import hash_words, mix, split_words
+from silverline.sources.tables import save
 
 TRAINING, TUNING, UNSEEN = 0, 1, 2
 #: Widths of the bins, in powers of e, that held-out events are counted in.
@@ -45,7 +46,7 @@ class _Block:
     def counts_of(self, replies: list[dict], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Training and tuning counts of every token's key."""
         _, which = np.unique(keys, return_inverse=True)
-        parts = [np.frombuffer(B.grow(r, np.uint32), np.uint32).reshape(2, -1) for r in B.in_order(replies)]
+        parts = [B.grow(r, np.int64).reshape(2, -1) for r in B.in_order(replies)]
         total, tuning = np.concatenate(parts, axis=1)
         return total[which].astype(np.float64), tuning[which].astype(np.float64)
 
@@ -71,11 +72,10 @@ def _count(keys: list[np.ndarray], facts: list[bytes]) -> list[bytes]:
     given = np.concatenate([B.grow(f, np.uint32).reshape(-1, 2) for f in facts])
     for k in range(2):
         sums[k] = np.bincount(which, weights=given[:, k], minlength=len(every))
-    counts = np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)
     ends = np.cumsum([len(k) for k in keys])[:-1]
     kept = sums[0] - sums[1]
     totals = np.array([sums[0].sum(), (sums[0] > 0).sum(), kept.sum(), (kept > 0).sum()], np.int64)
-    return [B.shrink(counts[:, w]) for w in np.split(which, ends)] + [totals.tobytes()]
+    return [B.shrink(sums[:, w]) for w in np.split(which, ends)] + [totals.tobytes()]
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -137,8 +137,8 @@ def score_texts(docs: DataFrame, held_out: str, tuning: str) -> DataFrame:
     role = f"CASE WHEN {held_out} THEN {UNSEEN} WHEN {tuning} THEN {TUNING} ELSE {TRAINING} END"
     blocks = B.to_blocks(docs, "lm_scoring", role)
     ranges = B.ranges_for(blocks)
-    words = B.save(B.ask(blocks, _question(lambda b: b.tokens), _count, ranges), "lm_scoring")
-    pairs = B.save(B.ask(blocks, _question(lambda b: b.pairs), _count, ranges), "lm_scoring")
+    words = save(B.ask(blocks, _question(lambda b: b.tokens), _count, ranges), "lm_scoring")
+    pairs = save(B.ask(blocks, _question(lambda b: b.pairs), _count, ranges), "lm_scoring")
     totals = sum((np.frombuffer(r.reply, np.int64) for r in words.where("block IS NULL").select("reply").collect()), np.zeros(4, np.int64))
     n_all, v_all, n_kept, v_kept = map(float, totals)
     known = B.with_replies(B.with_replies(blocks, words, "words"), pairs, "pairs")

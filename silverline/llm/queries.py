@@ -88,7 +88,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all, by inner product of 8-bit components."""
     rows = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("values"))
-    zero = F.coalesce(F.forall("values", lambda x: x == 0), F.lit(False))
+    zero = F.coalesce((F.size("values") > 0) & F.forall("values", lambda x: x == 0), F.lit(False))
     scaled = F.transform("values", lambda x: F.floor(x * 256).cast("double"))
     rows = rows.where(usable(F.col("values")) | zero).select("id", scaled.alias("values"))
     found = top_matches(rows.where(f"id % {SEARCH_EVERY} = 0"), rows, MATCHES)

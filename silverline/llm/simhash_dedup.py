@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -11,16 +12,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.blocks import save
-from silverline.llm.components import components
 from silverline.llm.words import slices
+from silverline.operators.components import components
+from silverline.sources.tables import save
 
 BITS = 64
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
-#: Members up to which a part's candidates are compared in pairs; larger groups link through shared neighbours.
-PAIRWISE = 64
+#: Candidates that are compared in pairs; a larger group is split by further parts first.
+GROUP = 64
+#: Splitting ends when this few bits are free, of which no more than 64 values exist.
+FREE_BITS = 6
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -141,37 +144,57 @@ def _plan(marks: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
     return min(options, key=lambda o: o[0])[1]
 
 
+def _further_parts(plan: list[tuple[list[int], int]], max_bits: int) -> tuple[list[tuple[int, int, int, int]], int]:
+    """How groups that meet in a part are split by the bits outside it: (part, node, child, bits), and how deep.
+
+    Each node cuts its free bits into one more part than bits may differ, so two fingerprints that
+    are near enough are equal in one of them. ``bits`` are all that a child's members share.
+    """
+    rows, depth = [], 0
+    level = [(part, 0, [b for b in range(BITS) if b not in bits], 0) for part, (bits, _) in enumerate(plan)]
+    while any(len(free) > max(FREE_BITS, max_bits) for _, _, free, _ in level):
+        depth, after = depth + 1, []
+        for part, node, free, shared in level:
+            for k in range(max_bits + 1):
+                own = free[k :: max_bits + 1]
+                child, word = node * (max_bits + 1) + k + 1, shared | sum(1 << b for b in own)
+                rows.append((part, node, child, word - (1 << 64) if word >> 63 else word))
+                after.append((part, child, [b for b in free if b not in own], word))
+        level = after
+    return rows, depth
+
+
 def near_links(marks: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect exactly the distinct fingerprints within ``max_bits`` bits.
+    """Links ``a``, ``b`` between all distinct fingerprints within ``max_bits`` bits.
 
     If two fingerprints differ in at most k bits and the parts' thresholds sum to k + 1 - parts,
     then in some part they differ by at most its threshold. So fingerprints are probed by the
-    value of each part, and those that meet are verified on all bits. In a group of more than
-    64, comparing pairs would grow with its square: its members are instead joined through the
-    values within half the distance of each, which two of them share only if they are close
-    enough; every such value links its members with the smallest one.
+    value of each part, and those that meet are verified on all bits. A group too large for that
+    is split by further parts of the remaining bits, as often as needed.
     """
-    probes = []
-    for i, (bits, reach) in enumerate(_plan(marks, max_bits)):
+    probes, plan = [], _plan(marks, max_bits)
+    for i, (bits, reach) in enumerate(plan):
         keys = marks.select("mark", F.lit(i).alias("part"), _value(bits).alias("own"))
         near = F.explode(F.transform(F.array(*map(F.lit, _flips(bits, reach))), lambda w: w.bitwiseXOR(F.col("own"))))
         probes.append(keys.select("mark", "part", "own", (near if reach else F.col("own")).alias("value")))
     if not probes:
         return marks.select(F.col("mark").alias("a"), F.col("mark").alias("b"))
-    every = probes[0]
-    for more in probes[1:]:
-        every = every.union(more)
-    sizes = every.groupBy("part", "value").agg(F.count("*").alias("n")).where("n > 1")
-    met = save(every.join(sizes, ["part", "value"]), "simhash_links")
-    few = met.where(F.col("n") <= PAIRWISE)
-    right = few.where("own = value").select("part", "value", F.col("mark").alias("b"))
-    pairs = few.select("part", "value", F.col("mark").alias("a")).join(right, ["part", "value"])
-    pairs = pairs.where(F.col("a") != F.col("b")).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
-    half = F.array(*map(F.lit, _flips(list(range(BITS)), max_bits // 2)))
-    crowd = met.where(F.col("n") > PAIRWISE).select("mark").distinct()
-    shared = crowd.select("mark", F.explode(F.transform(half, lambda w: w.bitwiseXOR(F.col("mark")))).alias("value"))
-    stars = shared.groupBy("value").agg(F.min("mark").alias("a"), F.count("*").alias("n")).where("n > 1")
-    return pairs.union(shared.join(stars, "value").where(F.col("mark") != F.col("a")).select(F.col("mark").alias("a"), F.col("a").alias("b"))).distinct()
+    group = ["part", "value", "node", "shared"]
+    left = reduce(DataFrame.union, probes).withColumns({"node": F.lit(0), "shared": F.lit(0).cast("long")})
+    rows, depths = _further_parts(plan, max_bits)
+    further, links = marks.sparkSession.createDataFrame(rows, "part int, node int, child int, bits long"), []
+    for depth in range(depths + 1):
+        sizes = left.groupBy(*group).agg(F.count("*").alias("n")).where("n > 1")
+        met = save(left.join(sizes, group), "simhash_links")
+        few = met.where((F.col("n") <= GROUP) | F.lit(depth == depths))
+        there = few.where("own = value").select(*group, F.col("mark").alias("b"))
+        pairs = few.select(*group, F.col("mark").alias("a")).join(there, group).where("a <> b")
+        links.append(pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b"))
+        many = met.where(F.col("n") > GROUP)
+        if depth == depths or many.isEmpty():
+            return reduce(DataFrame.union, links).distinct()
+        split = many.join(F.broadcast(further), ["part", "node"])
+        left = split.select("mark", "part", "own", "value", F.col("child").alias("node"), F.col("mark").bitwiseAND(F.col("bits")).alias("shared"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -179,14 +202,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
 
     Returns ``doc_id``, ``fingerprint`` (16 lower-case hex digits) and ``component_id``, the
     smallest ``doc_id`` reachable, itself included. Equal fingerprints are one node of the
-    search, so any number of copies costs no more than one document. ``max_bits`` must be even.
+    search, so any number of copies costs no more than one document.
 
     A NULL or empty text has the fingerprint zero and links like any other. Rows with the same
     ``doc_id`` stay separate rows; a NULL ``doc_id`` names a group only if all its are NULL.
     Other columns are ignored.
     """
-    if max_bits < 0 or max_bits % 2:
-        raise ValueError("max_bits must be even and not negative")
+    if max_bits < 0:
+        raise ValueError("max_bits must not be negative")
     marked = save(fingerprints(docs, shingle), "simhash_marks")
     classes = save(marked.groupBy("mark").agg(F.min("doc_id").alias("first")), "simhash_classes")
     if max_bits:

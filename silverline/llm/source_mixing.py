@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.blocks import save
 from silverline.llm.running import running_total
 from silverline.llm.words import slices
+from silverline.sources.tables import save
 
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 8192
@@ -76,7 +76,7 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 11) -> Mix:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: int = 2, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 11, row: str = "doc_id") -> Mix:
     """Takes words of each source of ``docs`` (``doc_id``, ``text``, ``source``) to meet its target.
 
     The sources by code point, NULL last, have the ``weights`` in turn and share ``share`` times
@@ -88,10 +88,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
     A piece has ``source``, ``start`` (of its document), ``doc_id``, ``first`` and ``words`` (its
     place in the document), ``pass``, ``shard`` and ``slot``. Documents without words give none.
-    Rows that repeat a ``doc_id`` are documents of their own. One row per source and shard
-    passes through the driver.
+    Rows that repeat a ``doc_id`` are documents of their own; where they have other texts, ``row``
+    names a column that tells all rows apart. One row per source and shard passes through the driver.
     """
-    sized = docs.select(F.col("source").cast("string").alias("source"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = docs.select(F.col("source").cast("string").alias("source"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.col(row).alias("row"))
     sized = save(sized, "mix_sizes")
     each = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     each = sorted(each, key=lambda r: (r.source is None, (r.source or "").encode()))
@@ -127,8 +127,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     size, start, block = F.col("size"), F.col("start"), F.col("block") * block_words
     cut = documents.where("size > 0").withColumn("block", F.explode(F.sequence((start / block_words).cast("long"), ((start + size - 1) / block_words).cast("long"))))
     first = F.greatest(start, block) - start
-    cut = cut.select("no", "block", "source", "doc_id", "start", first.alias("first"), (F.least(start + size, block + block_words) - start - first).alias("words"))
-    return Mix(documents, slots.hint("merge").join(cut, ["no", "block"]).select("no", "source", "start", "doc_id", "first", "words", "pass", "shard", "slot"))
+    cut = cut.select("no", "block", "source", "doc_id", "row", "start", first.alias("first"), (F.least(start + size, block + block_words) - start - first).alias("words"))
+    return Mix(documents, slots.hint("merge").join(cut, ["no", "block"]).select("no", "source", "start", "doc_id", "row", "first", "words", "pass", "shard", "slot"))
 
 
 def words_taken(mix: Mix) -> DataFrame:
@@ -138,13 +138,14 @@ def words_taken(mix: Mix) -> DataFrame:
     return counted.select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: Mix, row: str = "doc_id") -> DataFrame:
     """``docs`` with the words that the mix takes as ``text``, once per time taken, in reading order.
 
     Adjoining pieces keep the white space between them; a gap becomes a line break. Documents
-    of which nothing is taken are left out. ``doc_id`` must be unique; columns stay as they are.
+    of which nothing is taken are left out; columns stay as they are. ``row`` is the column given to
+    :func:`mix_sources`, which must be unique and not NULL.
     """
-    parts = mix.pieces.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("pass", "first", "words"))).alias("_parts"))
+    parts = mix.pieces.groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_list(F.struct("pass", "first", "words"))).alias("_parts"))
     names = docs.columns
     word = re.compile(WORD)
 
@@ -163,4 +164,4 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
                 kept = piece.drop_columns(["_parts"])
                 yield kept.set_column(names.index("text"), "text", pa.array(texts, pa.string()))
 
-    return docs.join(parts, "doc_id").select(*names, "_parts").mapInArrow(cut, docs.schema)
+    return docs.join(parts, docs[row] == parts["_row"]).select(*names, "_parts").mapInArrow(cut, docs.schema)

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.blocks import save
 from silverline.llm.words import slices, words_of
+from silverline.sources.tables import save
 
 #: Letters share this many counts by their code point, which never moves two words further apart.
 COUNTS = 64
@@ -227,6 +227,8 @@ def near_words(words: DataFrame) -> DataFrame:
         return pa.Table.from_batches(parts, schema=pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("less", pa.int64()), ("near", pa.string())]))
 
     sent = words.select("word", "n").mapInArrow(send, "length int, leaf int, role int, word string, n long")
+    # Comparing takes much longer than moving the words, so tasks go by leaves, not by bytes.
+    sent = sent.repartition(sum(-(-n // LEAF_WORDS) for n in lengths.values()) or 1, "length", "leaf")
     met = sent.groupBy("length", "leaf").applyInArrow(meet, "word string, n_near long, less long, near string")
     best = F.min(F.struct("less", "near")).alias("best")
     return met.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select("word", "n_near", F.col("best.near").alias("near"), (-F.col("best.less")).alias("near_n"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from silverline.llm import blocks as B
 from silverline.llm.words import hash_words, mix, split_words
+from silverline.sources.tables import save
 
 WINDOW_WORDS = 20
 #: A perfect difference cover: any two numbers lie on it, modulo the period, after one common shift below the period.
@@ -150,6 +151,6 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
                     }
                 )
 
-    known = B.with_replies(blocks, B.save(B.ask(blocks, anchors, _elsewhere, ranges), "substring_dedup"), "anchors")
-    asked = B.with_replies(known, B.save(B.ask(known, windows, _later, ranges), "substring_dedup"), "windows")
+    known = B.with_replies(blocks, save(B.ask(blocks, anchors, _elsewhere, ranges), "substring_dedup"), "anchors")
+    asked = B.with_replies(known, save(B.ask(known, windows, _later, ranges), "substring_dedup"), "windows")
     return asked.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")

@@ -11,8 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.llm.blocks import rows_of, save
+from silverline.llm.blocks import rows_of
 from silverline.llm.embedding_dedup import matrix
+from silverline.sources.tables import save
 
 QUERIES_PER_TILE = 512
 VECTORS_PER_SHARD = 4096
@@ -52,8 +53,8 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     Both inputs have ``id`` (LONG) and ``values`` (ARRAY<DOUBLE>, finite, of one length); a
     vector with the query's own id is passed over. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``; a query with fewer candidates has fewer rows, and equal rows of
-    ``vectors`` are candidates of their own. Products of integers are exact up to 2^53.
+    ``vec_id`` and ``score``; a query with fewer candidates has fewer rows. Rows that repeat an id
+    are candidates, or queries, of their own. Products of integers are exact up to 2^53.
 
     Blocks of queries meet shards of vectors as matrices. Each tile is one matrix product, of
     which only every query's best k survive; these lists are then merged in a tree of steps, so
@@ -71,15 +72,15 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 scores[query_ids[:, None] == ids[None, :]] = -np.inf
                 a, b = best_of_tile(scores, ids, k)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[a]), pa.array(ids[b]), pa.array(scores[a, b]), pa.array(np.full(len(a), row["shard"]))], names=["query_id", "vec_id", "score", "shard"]
+                    [pa.array(np.full(len(a), row["tile"])), pa.array(a), pa.array(query_ids[a]), pa.array(ids[b]), pa.array(scores[a, b]), pa.array(np.full(len(a), row["shard"]))], names=["tile", "place", "query_id", "vec_id", "score", "shard"]
                 )
 
-    best = shards.crossJoin(asked).mapInArrow(score, "query_id long, vec_id long, score double, shard long")
+    best = shards.crossJoin(asked).mapInArrow(score, "tile long, place long, query_id long, vec_id long, score double, shard long")
     best = best.withColumn("lot", F.xxhash64("shard"))
     lots = FAN ** max(0, math.ceil(math.log(max(shards.count(), 1), FAN)) - 1)
     while True:
         best = best.withColumn("lot", F.pmod("lot", F.lit(lots)))
-        place = F.row_number().over(Window.partitionBy("query_id", "lot").orderBy(F.desc("score"), "vec_id"))
+        place = F.row_number().over(Window.partitionBy("tile", "place", "lot").orderBy(F.desc("score"), "vec_id"))
         best = best.withColumn("rank", place).where(F.col("rank") <= k)
         if lots == 1:
             return best.select("query_id", "rank", "vec_id", "score")

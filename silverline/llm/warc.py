@@ -18,6 +18,8 @@ from silverline.sources.tables import new_run_folder
 #: Equal payloads from this size on are stored once.
 REVISIT_BYTES = 100
 RECORDS_PER_ARCHIVE = 5000
+#: A gzip member is unpacked in pieces of this size, so that little beyond its end is copied.
+PIECE_BYTES = 1 << 14
 #: Zero bytes between gzip members are padding to every reader; Spark's text sink needs a separator.
 _BETWEEN = "\0"
 _MEMBER = b"\x1f\x8b\x08"
@@ -105,16 +107,19 @@ def parse(data: bytes, at: int = 0) -> tuple[int, Found]:
 
 def _member(data: memoryview, at: int) -> tuple[int, Found]:
     """The record in the gzip member at ``at``, checked by gzip's own sum too."""
-    unpack = zlib.decompressobj(31)
+    unpack, end, parts = zlib.decompressobj(31), at, []
     try:
-        body = unpack.decompress(data[at:])
+        while not unpack.eof and end < len(data):
+            parts.append(unpack.decompress(data[end : end + PIECE_BYTES]))
+            end += PIECE_BYTES
     except zlib.error as e:
         raise ValueError(f"bad gzip member: {e}") from e
     if not unpack.eof:
         raise ValueError("the gzip member is cut off")
-    size = len(data) - at - len(unpack.unused_data)
-    end, found = parse(body)
-    if end != len(body):
+    size = min(end, len(data)) - at - len(unpack.unused_data)
+    body = b"".join(parts)
+    stop, found = parse(body)
+    if stop != len(body):
         raise ValueError("the gzip member holds more than a record")
     return at + size, found._replace(offset=at, length=size)
 
@@ -126,6 +131,7 @@ def salvage(data: bytes) -> Iterator[Found]:
     sound record, goes on from there, and reports the bytes between as a gap with the reason.
     """
     at, view = 0, memoryview(data)
+    member = version = -1
     gap, reason = None, ""
     while at < len(data):
         if data[at] == 0 and gap is None:
@@ -136,9 +142,13 @@ def salvage(data: bytes) -> Iterator[Found]:
         except ValueError as e:
             if gap is None:
                 gap, reason = at, str(e)
-            plain = _VERSION.search(data, at + 1)
-            nexts = [x for x in (data.find(_MEMBER, at + 1), plain.start() if plain else -1) if x >= 0]
-            at = min(nexts, default=len(data))
+            if member <= at:
+                found_at = data.find(_MEMBER, at + 1)
+                member = found_at if found_at >= 0 else len(data)
+            if version <= at:
+                plain = _VERSION.search(data, at + 1)
+                version = plain.start() if plain else len(data)
+            at = min(member, version)
             continue
         if gap is not None:
             yield Found(gap, at - gap, reason)

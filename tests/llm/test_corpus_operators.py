@@ -12,11 +12,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from silverline.llm.packing import cutting_patterns, pack, pack_documents, sequences
 from silverline.llm.source_mixing import draw_counts, mix_sources, mixed_documents, permuted, share_targets, words_taken
 from silverline.llm.toxicity import fit_ordinal, fit_toxicity, score_toxicity
 from silverline.llm.warc import gzipped, read_archives, record, salvage, write_archives
+from silverline.sources.tables import save
 
 
 def documents(spark, rows):
@@ -63,6 +65,38 @@ def test_mix_meets_targets_without_overusing_documents(spark):
         assert len(words) == r.taken and max(Counter(words).values(), default=0) <= 2
 
 
+def test_rows_that_repeat_an_id_are_mixed_on_their_own(spark):
+    rows = [(1, " ".join(f"a{k}" for k in range(200)), "a")] * 2 + [(1, "other words", "a"), (None, "no id " * 50, "b")]
+    docs = save(documents(spark, rows).withColumn("row", F.monotonically_increasing_id()), "rows")
+    texts = [r.text.split() for r in mixed_documents(docs, mix_sources(docs, row="row"), "row").collect()]
+    assert all(len(t) <= 2 * max(len(r[1].split()) for r in rows if t[0] in r[1].split()) for t in texts)
+    assert len(texts) == 4
+
+
+def test_archives_are_read_in_linear_steps(monkeypatch):
+    read = []
+    unpack = zlib.decompressobj
+
+    class Counting:
+        def __init__(self, bits):
+            self.inner = unpack(bits)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def decompress(self, data):
+            read.append(len(data))
+            return self.inner.decompress(data)
+
+    body = os.urandom(20_000)
+    one = gzipped(record(1, "u", body, hashlib.sha256(body).hexdigest(), None, False))
+    monkeypatch.setattr(zlib, "decompressobj", Counting)
+    for n in (10, 40):
+        read.clear()
+        assert sum(1 for f in salvage(one * n) if not f.problem) == n
+        assert sum(read) < 3 * n * len(one)
+
+
 def test_mix_of_nothing(spark):
     assert words_taken(mix_sources(documents(spark, []))).count() == 0
     assert [r.taken for r in words_taken(mix_sources(documents(spark, [(1, None, None)]))).collect()] == [0]

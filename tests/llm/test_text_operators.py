@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
-from silverline.llm import lm_scoring, simhash_dedup
+from silverline.llm import blocks, lm_scoring, simhash_dedup
 from silverline.llm.line_dedup import line_chunks, remove_repeated_lines
 from silverline.llm.lm_scoring import score_texts
 from silverline.llm.simhash_dedup import allot, fingerprint, group_bits, near_duplicates
@@ -98,6 +98,15 @@ def test_model_probabilities_add_up(spark, monkeypatch):
     assert score[20] == pytest.approx(math.log10(first) + math.log10(chance(None)))
 
 
+def test_counts_beyond_32_bits():
+    import numpy as np
+
+    key, three_billion = np.array([7], np.uint64), blocks.shrink(np.array([[3_000_000_000, 0]], np.uint32))
+    *replies, totals = lm_scoring._count([key, key], [three_billion, three_billion])
+    assert [blocks.grow(r, np.int64).tolist() for r in replies] == [[6_000_000_000, 0]] * 2
+    assert np.frombuffer(totals, np.int64)[0] == 6_000_000_000
+
+
 def test_scores_without_training_documents(spark):
     got = score_texts(frame(spark, [(1, "a b"), (2, None)]), "true", "false").collect()
     assert [(r.score, r.base_score, r.n_known, r.train_tokens) for r in got] == [(0, 0, 0, 0)] * 2
@@ -123,10 +132,10 @@ def reachable(nodes: dict, linked) -> dict:
     return lowest
 
 
-@pytest.mark.parametrize("pairwise", [64, 1])
-def test_near_duplicates_as_by_brute_force(spark, monkeypatch, pairwise):
-    """Also where every group is too large to compare its pairs."""
-    monkeypatch.setattr(simhash_dedup, "PAIRWISE", pairwise)
+@pytest.mark.parametrize("group, max_bits", [(64, 2), (2, 2), (8, 3)])
+def test_near_duplicates_as_by_brute_force(spark, monkeypatch, group, max_bits):
+    """Also where groups are so large that they are split by further parts."""
+    monkeypatch.setattr(simhash_dedup, "GROUP", group)
     rng = random.Random(5)
     base = [" ".join(rng.choice("abcdefghijklmnop") * 3 for _ in range(300)) for _ in range(6)]
     rows = [(i, t) for i, t in made_up_texts()[:40]]
@@ -137,8 +146,8 @@ def test_near_duplicates_as_by_brute_force(spark, monkeypatch, pairwise):
         rows.append((1000 - k, " ".join(words)))
     rows += [(2000, None), (2001, ""), (2002, "one"), (2003, "ONE")]
     marks = {i: plain_fingerprint(t) for i, t in rows}
-    expected = reachable(marks, lambda a, b: (a ^ b).bit_count() <= 2)
-    got = {r.doc_id: r for r in near_duplicates(frame(spark, rows)).collect()}
+    expected = reachable(marks, lambda a, b: (a ^ b).bit_count() <= max_bits)
+    got = {r.doc_id: r for r in near_duplicates(frame(spark, rows), max_bits=max_bits).collect()}
     assert {i: int(r.fingerprint, 16) for i, r in got.items()} == marks
     assert {i: r.component_id for i, r in got.items()} == expected
     assert len({marks[i] for i in marks if expected[i] != i}) > 10
@@ -148,7 +157,20 @@ def test_fingerprint_shape(spark):
     assert fingerprint(None) == fingerprint(" \n") == 0
     assert near_duplicates(frame(spark, [])).count() == 0
     with pytest.raises(ValueError):
-        near_duplicates(frame(spark, []), max_bits=3)
+        near_duplicates(frame(spark, []), max_bits=-1)
+
+
+def test_near_marks_share_a_further_part():
+    rng = random.Random(8)
+    rows, depths = simhash_dedup._further_parts([(list(range(20)), 0), (list(range(20, 64)), 0)], 2)
+    for _ in range(200):
+        part, a = rng.randrange(2), rng.getrandbits(64)
+        free = range(20, 64) if part == 0 else range(20)
+        b, node = a, 0
+        for bit in rng.sample(list(free), rng.randrange(3)):
+            b ^= 1 << bit
+        for _ in range(depths):
+            node = next(child for p, n, child, bits in rows if (p, n) == (part, node) and not (a ^ b) & bits % (1 << 64))
 
 
 def test_thresholds_go_to_selective_parts():
@@ -201,3 +223,5 @@ def test_repeated_lines_as_by_brute_force(spark):
         assert r.text in expected[r.doc_id] and r.block == "block"
     assert sum(len(r.text or "") for r in found) < 0.6 * sum(len(t or "") for _, t in rows)
     assert remove_repeated_lines(frame(spark, [])).count() == 0
+    clashing = docs.selectExpr("doc_id", "text", "doc_id * 2 AS _id", "'k' AS _key", "1 AS doc")
+    assert all((r._id, r._key, r.doc) == (r.doc_id and r.doc_id * 2, "k", 1) for r in remove_repeated_lines(clashing).collect())

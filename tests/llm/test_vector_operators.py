@@ -8,6 +8,7 @@ import numpy as np
 
 from silverline.llm import embedding_dedup, topk_search
 from silverline.llm.embedding_dedup import ProductCode, link_similar, unit
+from silverline.llm.queries import best_matches
 from silverline.llm.topk_search import top_matches
 
 
@@ -88,3 +89,10 @@ def test_few_or_no_candidates(spark):
     assert sorted(map(tuple, top_matches(rows, rows, 5).collect())) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
     assert top_matches(rows.where("id > 5"), rows, 5).count() == 0
     assert top_matches(rows, rows.where("id > 5"), 5).count() == 0
+
+
+def test_repeated_queries_and_empty_vectors(spark, tmp_path):
+    rows = [(50, [0.5, 0.25])] * 2 + [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, []), (4, None), (100, []), (5, [0.0, 0.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = sorted(map(tuple, best_matches(spark, str(tmp_path)).collect()))
+    assert found == sorted([(50, 1, 1, 32768), (50, 2, 2, 16384), (50, 3, 5, 0)] * 2)

@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm.blocks import save
 from silverline.llm.line_dedup import remove_repeated_lines
 from silverline.llm.packing import pack_documents
 from silverline.llm.queries import default_tokenizer
 from silverline.llm.simhash_dedup import near_duplicates
 from silverline.llm.source_mixing import mix_sources, mixed_documents
 from silverline.llm.toxicity import fit_toxicity, score_toxicity
-from silverline.sources.tables import read_table
+from silverline.sources.tables import read_table, save
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,14 +30,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicate texts."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps the first document of each group of near-duplicate texts.
+
+    Rows that share its ``doc_id`` stay too. Documents without an id stay if any of them is a first.
+    """
+    first = near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first"))
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes from each source what its weight allows; a text holds the words taken, repeats included."""
-    return mixed_documents(docs, mix_sources(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Takes from each source what its weight allows; a text holds the words taken, repeats included.
+
+    Rows are numbered and written first, so that each is a document of its own whatever its id.
+    """
+    row = "_row" + "_" * max(map(len, docs.columns))
+    numbered = save(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    return mixed_documents(numbered, mix_sources(numbered, row=row), row).select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

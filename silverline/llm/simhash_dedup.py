@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, combinations
 from math import comb
 
 import numpy as np
@@ -147,17 +148,19 @@ def _plan(marks: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
 def _further_parts(plan: list[tuple[list[int], int]], max_bits: int) -> tuple[list[tuple[int, int, int, int]], int]:
     """How groups that meet in a part are split by the bits outside it: (part, node, child, bits), and how deep.
 
-    Each node cuts its free bits into one more part than bits may differ, so two fingerprints that
-    are near enough are equal in one of them. ``bits`` are all that a child's members share.
+    Each node cuts its free bits into three times as many parts as bits may differ, so two
+    fingerprints that are near enough are equal in two thirds of them. There is a child for every
+    such choice of parts; ``bits`` are all that its members share.
     """
     rows, depth = [], 0
     level = [(part, 0, [b for b in range(BITS) if b not in bits], 0) for part, (bits, _) in enumerate(plan)]
     while any(len(free) > max(FREE_BITS, max_bits) for _, _, free, _ in level):
         depth, after = depth + 1, []
         for part, node, free, shared in level:
-            for k in range(max_bits + 1):
-                own = free[k :: max_bits + 1]
-                child, word = node * (max_bits + 1) + k + 1, shared | sum(1 << b for b in own)
+            choices = list(combinations([free[k :: 3 * max_bits] for k in range(3 * max_bits)], 2 * max_bits))
+            for k, chosen in enumerate(choices):
+                own = set(chain.from_iterable(chosen))
+                child, word = node * len(choices) + k + 1, shared | sum(1 << b for b in own)
                 rows.append((part, node, child, word - (1 << 64) if word >> 63 else word))
                 after.append((part, child, [b for b in free if b not in own], word))
         level = after

@@ -118,7 +118,7 @@ def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-period rows written to an empty quarantine folder by period, read back."""
     raw = raw_trips(spark, tables_dir)
     path = new_run_folder(spark, "quarantine")
-    write_partitions(filter_out_of_period(raw), path, TRIPS.partition_by)
+    write_partitions(filter_out_of_period(raw).hint("rebalance", *TRIPS.partition_by), path, TRIPS.partition_by)
     return read_quarantine(spark, path, raw.schema).select(*raw.columns)
 
 
@@ -127,7 +127,7 @@ def write_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_trips(spark, tables_dir)
     rows = silver_rows(raw)
     path = new_run_folder(spark, "silver")
-    write_partitions(rows, path, TRIPS.partition_by)
+    write_partitions(rows.hint("rebalance", *TRIPS.partition_by), path, TRIPS.partition_by)
     return read_silver(spark, path, raw.schema).select(*rows.columns)
 
 
@@ -135,7 +135,7 @@ def register_silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows written, the folder registered as ``silver_trips``; its registered columns."""
     raw = raw_trips(spark, tables_dir)
     path = new_run_folder(spark, "silver")
-    write_partitions(silver_rows(raw), path, TRIPS.partition_by)
+    write_partitions(silver_rows(raw).hint("rebalance", *TRIPS.partition_by), path, TRIPS.partition_by)
     return register_table(spark, path, "silver_trips", _database("lake"), TRIPS.partition_by, silver_schema(raw.schema))
 
 

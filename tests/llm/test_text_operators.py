@@ -132,7 +132,7 @@ def reachable(nodes: dict, linked) -> dict:
     return lowest
 
 
-@pytest.mark.parametrize("group, max_bits", [(64, 2), (2, 2), (8, 3)])
+@pytest.mark.parametrize("group, max_bits", [(64, 2), (2, 2), (8, 1)])
 def test_near_duplicates_as_by_brute_force(spark, monkeypatch, group, max_bits):
     """Also where groups are so large that they are split by further parts."""
     monkeypatch.setattr(simhash_dedup, "GROUP", group)

@@ -7,12 +7,14 @@ suite runs them in DuckDB to check the Spark plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.functions.periods import period_label
 from silverline.operators import labels, periods, quality, trip_reports
+from silverline.operators.forecast import forecast_month, zone_hours
 from silverline.operators.refine import clean_trips, silver_rows
-from silverline.sources.tables import read_table
+from silverline.sources.tables import read_table, save
 from silverline.spec import TRIPS
 
 RAW_TABLE = "trip_records"
@@ -185,6 +187,16 @@ SELECT date_trunc('hour', tpep_pickup_datetime) AS pickup_hour, count(*) AS trip
 )
 
 
+def forecast_zone_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips per pickup zone and hour of the newest month, with their forecast from the
+    time before it. The trips are read once, for the hourly counts and the newest month."""
+    clean = _clean(spark, tables_dir).select(*TRIPS.partition_by, "PULocationID", "tpep_pickup_datetime")
+    newest = Observation()
+    counts = save(zone_hours(clean.observe(newest, F.max(period_label()).alias("period"))), "zone_hours")
+    year, month = (newest.get["period"] or "1970-01").split("-")  # any month will do if there are no trips
+    return forecast_month(counts, int(year), int(month))
+
+
 def daily_dropoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per period and dropoff date: clean trips and total amount."""
     return trip_reports.daily_dropoffs(_clean(spark, tables_dir))

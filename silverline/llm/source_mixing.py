@@ -42,21 +42,35 @@ def share_targets(sizes: list[int], weights: list[float], total: float, repeats:
     return targets
 
 
-def draw_counts(quotas: np.ndarray, shard: int, seed: int) -> Iterator[np.ndarray]:
-    """Multinomial source counts of one output shard after another, until every quota is used up.
+def draw_counts(left: np.ndarray, size: int, seed: tuple[int, ...]) -> np.ndarray:
+    """Multinomial source counts of ``size`` draws, which the quotas ``left`` can fill.
 
-    A draw's chances are the sources' remaining quotas; what it takes beyond a quota goes to
-    the sources with the most left.
+    The chances are the sources' remaining quotas; what a draw takes beyond a quota goes to the
+    sources with the most left.
     """
-    rng, left = np.random.default_rng(seed), quotas.astype(np.int64)
-    while total := int(left.sum()):
-        size = min(shard, total)
-        drawn = np.minimum(rng.multinomial(size, left / total), left)
-        for i in np.argsort(drawn - left, kind="stable"):
-            more = min(size - int(drawn.sum()), int(left[i] - drawn[i]))
-            drawn[i] += max(more, 0)
-        left = left - drawn
-        yield drawn
+    drawn = np.minimum(np.random.default_rng(seed).multinomial(size, left / left.sum()), left)
+    for i in np.argsort(drawn - left, kind="stable"):
+        drawn[i] += max(min(size - int(drawn.sum()), int(left[i] - drawn[i])), 0)
+    return drawn
+
+
+def shard_counts(quotas: np.ndarray, shard_blocks: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many blocks of each source the shards before ``shard`` take, and how many it takes itself.
+
+    The shards are halved again and again, and each time a draw splits the quotas between the
+    halves. Its seed depends on the halves alone, so any task can find the counts of any shard
+    in a few draws, and all shards together use up every quota.
+    """
+    before, left = np.zeros(len(quotas), np.int64), quotas
+    first, end = 0, -(-int(quotas.sum()) // shard_blocks)
+    while end - first > 1:
+        middle = (first + end) // 2
+        drawn = draw_counts(left, (middle - first) * shard_blocks, (seed, first, end))
+        if shard < middle:
+            left, end = drawn, middle
+        else:
+            before, left, first = before + drawn, left - drawn, middle
+    return before, left
 
 
 def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -89,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     A piece has ``source``, ``start`` (of its document), ``doc_id``, ``first`` and ``words`` (its
     place in the document), ``pass``, ``shard`` and ``slot``. Documents without words give none.
     Rows that repeat a ``doc_id`` are documents of their own; where they have other texts, ``row``
-    names a column that tells all rows apart. One row per source and shard passes through the driver.
+    names a column that tells all rows apart. One row per source passes through the driver.
     """
     sized = docs.select(F.col("source").cast("string").alias("source"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.col(row).alias("row"))
     sized = save(sized, "mix_sizes")
@@ -104,26 +118,24 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     placed = running_total(sized, ["source"], F.col("size"), "start", sum(r.n for r in each), ["doc_id", "size"])
     documents = save(placed.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("name"))).drop("name"), "mix_documents")
 
-    counts, done = [], np.zeros(len(each), np.int64)
-    for shard, drawn in enumerate(draw_counts(np.array(quotas, np.int64), shard_blocks, seed)):
-        counts += [(shard, int(i), int(done[i]), int(drawn[i]), int(drawn[:i].sum())) for i in np.flatnonzero(drawn)]
-        done += drawn
-    drawn = spark.createDataFrame(counts, "shard long, no int, begin long, n long, slot long")
+    quotas = np.array(quotas, np.int64)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                turns = np.arange(row["begin"], row["begin"] + row["n"])
-                of = n_blocks[row["no"]]
-                rounds, block = turns // of, np.empty(len(turns), np.int64)
-                for r in np.unique(rounds).tolist():
-                    block[rounds == r] = permuted(turns[rounds == r] % of, of, seed + 1000 * row["no"] + r)
-                slot = row["slot"] + np.arange(row["n"])
-                same = lambda v, kind: pa.array(np.full(len(turns), v), kind)
-                yield pa.RecordBatch.from_arrays([same(row["no"], pa.int32()), pa.array(block), pa.array(rounds), same(row["shard"], pa.int64()), pa.array(slot)], names=["no", "block", "pass", "shard", "slot"])
-
-    tasks = max(1, -(-sum(quotas) // SLOTS_PER_TASK))
-    slots = drawn.repartition(tasks, "shard", "no").mapInArrow(take, "no int, block long, pass long, shard long, slot long")
+            for shard in batch.column(0).to_pylist():
+                before, drawn = shard_counts(quotas, shard_blocks, shard, seed)
+                slots = np.cumsum(drawn) - drawn
+                for no in np.flatnonzero(drawn).tolist():
+                    turns, of = before[no] + np.arange(drawn[no]), n_blocks[no]
+                    rounds, block = turns // of, np.empty(len(turns), np.int64)
+                    for r in np.unique(rounds).tolist():
+                        block[rounds == r] = permuted(turns[rounds == r] % of, of, seed + 1000 * no + r)
+                    same = lambda v, kind: pa.array(np.full(len(turns), v), kind)
+                    yield pa.RecordBatch.from_arrays([same(no, pa.int32()), pa.array(block), pa.array(rounds), same(shard, pa.int64()), pa.array(slots[no] + np.arange(len(turns)))], names=["no", "block", "pass", "shard", "slot"])
+
+    total = int(quotas.sum())
+    shards = spark.range(0, -(-total // shard_blocks), numPartitions=max(1, -(-total // SLOTS_PER_TASK)))
+    slots = shards.mapInArrow(take, "no int, block long, pass long, shard long, slot long")
     size, start, block = F.col("size"), F.col("start"), F.col("block") * block_words
     cut = documents.where("size > 0").withColumn("block", F.explode(F.sequence((start / block_words).cast("long"), ((start + size - 1) / block_words).cast("long"))))
     first = F.greatest(start, block) - start

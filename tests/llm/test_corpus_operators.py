@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from silverline.llm.packing import cutting_patterns, pack, pack_documents, sequences
-from silverline.llm.source_mixing import draw_counts, mix_sources, mixed_documents, permuted, share_targets, words_taken
+from silverline.llm.source_mixing import mix_sources, mixed_documents, permuted, shard_counts, share_targets, words_taken
 from silverline.llm.toxicity import fit_ordinal, fit_toxicity, score_toxicity
 from silverline.llm.warc import gzipped, read_archives, record, salvage, write_archives
 from silverline.sources.tables import save
@@ -33,8 +33,11 @@ def test_targets_stop_at_the_cap_and_share_the_excess():
 
 def test_draws_use_up_the_quotas_and_orders_are_permutations():
     quotas = np.array([1000, 37, 0, 5000])
-    drawn = list(draw_counts(quotas, 64, 1))
-    assert (sum(drawn) == quotas).all() and all(d.sum() == 64 for d in drawn[:-1])
+    found = [shard_counts(quotas, 64, shard, 1) for shard in range(-(-quotas.sum() // 64))]
+    drawn = [d for _, d in found]
+    assert (sum(drawn) == quotas).all() and all(d.sum() == 64 for d in drawn[:-1]) and min(d.min() for d in drawn) >= 0
+    assert all((before == sum(drawn[:i], np.zeros(4, int))).all() for i, (before, _) in enumerate(found))
+    assert all(abs(d[3] - 53) < 30 for d in drawn[:-1])
     for n in (1, 2, 5, 64, 1000):
         assert sorted(permuted(np.arange(n), n, 3)) == list(range(n))
 

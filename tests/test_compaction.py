@@ -6,6 +6,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from table_helpers import rows_of, tables_dir
 
 from silverline.operators.refine import silver_rows
@@ -95,3 +96,23 @@ def test_periods_refined_after_a_stop_keep_their_new_rows(spark, scratch, monkey
     assert rows_of(scan_table(spark, name)) == expected
     compact_table(spark, name)
     assert rows_of(scan_table(spark, name)) == expected
+
+
+def test_each_period_is_merged_by_a_task_of_its_own(spark, scratch):
+    _, _, name = clean_table(spark, f"{scratch}/silver", 3)
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    compact_table(spark, name)
+    # Twelve periods, each written to the merged folder and to the table's own.
+    assert len(set(tracker.getJobIdsForGroup(None)) - before) >= 24
+
+
+def test_partitions_are_written_without_a_sort(spark, scratch, monkeypatch):
+    """A sort would hold all rows of a task; Spark leaves it out if a task may keep several files open."""
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: (seen.append(int(spark.conf.get(setting))), write(self, *args))[1])
+    before = spark.conf.get(setting)
+    rows = spark.range(1000).selectExpr("id", "'2024' AS year", "CAST(id % 100 AS STRING) AS month")
+    write_partitions(rows, f"{scratch}/parts")
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/parts").collect()) == list(range(1000))

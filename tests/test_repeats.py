@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from silverline.operators import repeats
 from silverline.operators.repeats import find_repeats, without_repeats
 
 COLUMNS = "trip_id long, report int, VendorID long, PULocationID long, DOLocationID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, fare double"
@@ -54,3 +55,19 @@ def test_groups_as_by_brute_force(spark, span, n):
 
 def test_no_reports(spark):
     assert find_repeats(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_reports_without_another_near_them_are_left_out_first(spark, monkeypatch):
+    start, work, sizes = datetime(2024, 1, 1, 0, 1), repeats.save, []
+    rows = [(i, 1, 1, 132, 7, start + timedelta(seconds=20 * i), start + timedelta(seconds=20 * i + 600), 1.0) for i in range(150)]
+    again = (900, 1, *rows[70][2:5], *(t + timedelta(seconds=3) for t in rows[70][5:7]), 1.0)
+
+    def saving(df, job):
+        saved = work(df, job)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(repeats, "save", saving)
+    found = find_repeats(spark.createDataFrame([*rows, again], COLUMNS))
+    assert [tuple(r) for r in found.collect()] == [(900, 1, 70, 1)]
+    assert max(sizes) <= 4
